@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanpanel.session import scratch_path
+from scanpanel.session import ensure_checkpoint_dir, scratch_path
 from scanpanel.sources.files import write_table
 
 # SQL fragment: the padded join code of a raw UPC (first digit run, zero-padded to >= 11).
@@ -39,3 +39,14 @@ def materialize(
     """
     write_table(df, path, partition_by=partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder and continue from it.
+
+    Used between stages whose plans would otherwise repeat the whole upstream
+    (the panel feeds several self-joined aggregates); a lost executor then
+    recomputes from the checkpoint, not from the raw scans.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,7 +16,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="scanpanel-tests", shuffle_partitions=8)
+    session = build_session(
+        master="local[4]",
+        app_name="scanpanel-tests",
+        shuffle_partitions=8,
+        extra_conf={"spark.driver.memory": "6g"},
+    )
     yield session
     session.stop()
 
