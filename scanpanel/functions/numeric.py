@@ -1,0 +1,23 @@
+"""Numeric helpers that need exact decimal semantics."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@F.pandas_udf(T.DoubleType())
+def _round_1(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: round(v, 1) if pd.notna(v) else None).astype("float64")
+
+
+def round_half_even_1(c: Column) -> Column:
+    """Round to one decimal, half to even on the exact binary value of the double.
+
+    ``bround`` rounds the double's shortest decimal text, so a value printed as
+    ``51.15`` but stored just below it would round up; layout keys must agree
+    with exact rounding, so this small Arrow-batched helper uses it instead.
+    """
+    return _round_1(c)
