@@ -33,7 +33,15 @@ from scanpanel.functions.upc import strip_zeros
 from scanpanel.operators import catalog as cat
 from scanpanel.plans.common import cut_lineage
 from scanpanel.plans.lab import lab_table
-from scanpanel.plans.panel import KEYS, MARKET_DEMEAN_SQL_CTE, estimation_rows, estimation_design, inverted_rows
+from scanpanel.operators.shares import logit_inversion as invert_shares
+from scanpanel.plans.panel import (
+    KEYS,
+    MARKET_DEMEAN_SQL_CTE,
+    estimation_design,
+    estimation_rows,
+    inverted_rows,
+    with_product_keys,
+)
 from scanpanel.sources import tables as t
 
 INSTRUMENT_CHARS = ["premium", "value", "flavored"]
@@ -162,10 +170,20 @@ def product_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_first(keyed, ["prod_id"], "row_no", ["prod_id", *cols, "row_no"]).drop("row_no")
 
 
-def model_rows(spark: SparkSession, data_dir: str, nested: bool = False) -> DataFrame:
-    """Inversion rows with price and every model characteristic present (complete cases)."""
-    chars = cut_lineage(product_characteristics(spark, data_dir))
-    rows = inverted_rows(spark, data_dir)
+def model_rows(
+    spark: SparkSession,
+    data_dir: str,
+    nested: bool = False,
+    panel: DataFrame | None = None,
+    characteristics: DataFrame | None = None,
+) -> DataFrame:
+    """Inversion rows with price and every model characteristic present (complete cases).
+
+    ``panel`` and ``characteristics`` may be passed when they are already
+    materialised; otherwise they are built from the tables in ``data_dir``.
+    """
+    chars = characteristics if characteristics is not None else cut_lineage(product_characteristics(spark, data_dir))
+    rows = with_product_keys(invert_shares(panel)) if panel is not None else inverted_rows(spark, data_dir)
     if nested:
         rows = within_nest_share(rows)
     rows = rows.join(chars, "prod_id", "left").withColumns(
@@ -217,9 +235,16 @@ def _names(df: DataFrame) -> DataFrame:
     return df.withColumn("variable", F.regexp_replace("variable", "_dm$", ""))
 
 
-def logit_design(spark: SparkSession, data_dir: str, nested: bool = False):
+def logit_design(
+    spark: SparkSession,
+    data_dir: str,
+    nested: bool = False,
+    panel: DataFrame | None = None,
+    characteristics: DataFrame | None = None,
+):
+    """The conditioned logit design: (rows, kept regressors, kept instruments, conditioning report)."""
     chars = [*MODEL_FLAGS, *MODEL_MEASURES]
-    rows = cut_lineage(model_rows(spark, data_dir, nested))
+    rows = cut_lineage(model_rows(spark, data_dir, nested, panel, characteristics))
     dm, exog, inst = _design(rows, chars, nested)
     raw = {f"{c}_dm": c for c in [*chars, *[i[:-3] for i in inst]]}
     return condition_design(dm, exog, inst, raw)
