@@ -75,10 +75,10 @@ def chi2_sf(x: float, dof: int) -> float:
     return math.exp(-t + a * math.log(t) - math.lgamma(a)) * h
 
 
-def cross_products(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
-    """``M = A'A`` for the columns ``A = df[cols]`` in one aggregation."""
+def cross_products(df: DataFrame, cols: Sequence[str], with_count: bool = False):
+    """``M = A'A`` for the columns ``A = df[cols]`` in one aggregation (and the row count)."""
     cols = list(cols)
-    exprs = []
+    exprs = [F.count(F.lit(1)).alias("_n")]
     for i, a in enumerate(cols):
         for b in cols[i:]:
             exprs.append(F.sum(F.col(a) * F.col(b)).alias(f"{i}_{cols.index(b)}"))
@@ -89,7 +89,7 @@ def cross_products(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
         for j in range(i, k):
             v = row[f"{i}_{j}"]
             m[i, j] = m[j, i] = 0.0 if v is None else float(v)
-    return m
+    return (m, int(row["_n"])) if with_count else m
 
 
 def cluster_meat(df: DataFrame, vcols: Sequence[str], resid, cluster: str) -> tuple[np.ndarray, int]:
@@ -188,8 +188,7 @@ def fit_2sls(
     xcols = [*exog, *endog]
     vcols = [*exog, *instruments] if endog else list(exog)
     allcols = list(dict.fromkeys([y, *xcols, *vcols]))
-    m = cross_products(df, allcols)
-    n_obs = int(df.count())
+    m, n_obs = cross_products(df, allcols, with_count=True)
     idx = {c: i for i, c in enumerate(allcols)}
     xi = [idx[c] for c in xcols]
     vi = [idx[c] for c in vcols]

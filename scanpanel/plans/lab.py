@@ -12,6 +12,7 @@ from scanpanel.operators import layout
 from scanpanel.operators.merge import CATALOG_COLUMNS, first_catalog_record
 from scanpanel.functions.upc import pad_upc
 from scanpanel.operators.movement import is_valid_sale
+from scanpanel.plans.common import cut_lineage
 from scanpanel.sources import tables as t
 
 # ---------------------------------------------------------------------------
@@ -110,7 +111,8 @@ def censored_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout.extract_lab_table(_words(spark, data_dir))
+    """The extracted lab table, checkpointed: lexicon, level means and lookups all reuse it."""
+    return cut_lineage(layout.extract_lab_table(_words(spark, data_dir)))
 
 
 def lab_report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
