@@ -200,3 +200,21 @@ def match_audit(enriched: DataFrame) -> DataFrame:
 
 def default_lexicon(spark: SparkSession, lab: DataFrame) -> DataFrame:
     return brand_lexicon(lab)
+
+
+CLEAN_OUTPUT_DROP = ("tnco_key_level", "tar_mean", "nic_mean", "co_mean")
+
+
+def write_catalogs(enriched: DataFrame, clean_path: str, enriched_path: str, fmt: str = "csv") -> None:
+    """Two outputs from one pass: features only, and features plus lab means.
+
+    The enriched frame is persisted so both writes reuse one computation.
+    """
+    from scanpanel.sources.files import write_table
+
+    cached = enriched.persist()
+    try:
+        write_table(cached.drop(*CLEAN_OUTPUT_DROP), clean_path, fmt)
+        write_table(cached, enriched_path, fmt)
+    finally:
+        cached.unpersist()

@@ -176,3 +176,12 @@ def outside_shares(rows: DataFrame) -> DataFrame:
         F.avg("a").alias("outside_policy_a"),
         F.avg("b").alias("outside_policy_b"),
     )
+
+
+def elasticity_table(elasticities: DataFrame, value: str = "price_elasticity_pct") -> DataFrame:
+    """Wide brand x brand table: one row per affected brand, one column per shocked brand.
+
+    Pairs that never meet are null.  The pivot columns are the distinct
+    shocked brands, a set bounded by the number of brands.
+    """
+    return elasticities.groupBy("affected_brand").pivot("shocked_brand").agg(F.first(value)).orderBy("affected_brand")

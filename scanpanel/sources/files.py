@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scanpanel.functions.flags import lenient_double
+
 # Text values that mean "missing" in the delivered CSV files.
 NULL_SENTINELS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A"]
 
@@ -66,26 +68,14 @@ def read_csv_table(
         if isinstance(field.dataType, T.StringType):
             cols.append(cleaned.alias(field.name))
         elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
-            as_double = F.expr(f"try_cast(regexp_replace({_q(field.name)}, ',', '') AS DOUBLE)")
-            as_double = F.when(F.isnan(as_double), None).otherwise(as_double)
-            cols.append(
-                F.when(cleaned.isNull(), None)
-                .otherwise(F.floor(as_double).cast(field.dataType))
-                .alias(field.name)
-            )
+            cols.append(F.floor(lenient_double(cleaned)).cast(field.dataType).alias(field.name))
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(lenient_double(cleaned).cast(field.dataType).alias(field.name))
         else:
-            cols.append(
-                F.when(cleaned.isNull(), None)
-                .otherwise(F.expr(f"try_cast({_q(field.name)} AS {field.dataType.simpleString()})"))
-                .alias(field.name)
-            )
+            cols.append(cleaned.try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def ingest_stata(spark: SparkSession, path_glob: str, schema: T.StructType) -> DataFrame:
     """Decode ``.dta`` files into rows of ``schema``, one file per task."""
     wanted = [f.name for f in schema.fields]
