@@ -1,9 +1,9 @@
 """Descriptive reports over merged sales and the panel.
 
 Totals that every row is divided by are scalar subqueries (one-row
-aggregates), not cross joins.  Quantiles use Spark's exact ``percentile``,
-whose buffer is a histogram of distinct values combined partially on the map
-side, so memory follows the number of distinct values rather than rows.
+aggregates), not cross joins.  Exact quantiles come from
+``scanpanel.operators.quantiles``: a sketch brackets each target rank and
+only the bracket's distinct values are gathered, never a whole group.
 """
 
 from __future__ import annotations
@@ -15,24 +15,38 @@ from pyspark.sql import functions as F
 
 from scanpanel.functions.flags import flag0
 from scanpanel.operators.panel import MARKET
+from scanpanel.operators.quantiles import exact_percentiles
 
 
 def panel_diagnostics(panel: DataFrame, share: str = "prod_mkt_share") -> DataFrame:
     """Rows, markets, products-per-market distribution and inside shares."""
     per_market = panel.groupBy(*MARKET).agg(F.count(F.lit(1)).alias("n"), F.sum(share).alias("inside"))
-    return per_market.agg(
+    per_market = per_market.withColumn("_all", F.lit(1))
+    q = exact_percentiles(per_market, ["_all"], "n", [0.25, 0.5, 0.75])
+    moments = per_market.groupBy("_all").agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_markets"),
         F.avg("n").alias("ppm_mean"),
         F.stddev_samp("n").alias("ppm_std"),
         F.min("n").alias("ppm_min"),
-        F.percentile("n", 0.25).alias("ppm_p25"),
-        F.percentile("n", 0.5).alias("ppm_p50"),
-        F.percentile("n", 0.75).alias("ppm_p75"),
         F.max("n").alias("ppm_max"),
         F.avg("inside").alias("mean_inside"),
         F.max("inside").alias("max_inside"),
     )
+    out = moments.join(q, "_all", "left")
+    return out.select(
+        "n_rows",
+        "n_markets",
+        "ppm_mean",
+        "ppm_std",
+        "ppm_min",
+        F.col("p25").alias("ppm_p25"),
+        F.col("p50").alias("ppm_p50"),
+        F.col("p75").alias("ppm_p75"),
+        "ppm_max",
+        "mean_inside",
+        "max_inside",
+    )
 
 
 def summary_statistics(df: DataFrame, variables: Sequence[str], percentiles=(0.25, 0.5, 0.75)) -> DataFrame:
@@ -46,17 +60,17 @@ def summary_statistics(df: DataFrame, variables: Sequence[str], percentiles=(0.2
         [], list(variables), "variable", "value"
     )
     long = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    names = ["p25", "p50", "p75"] if tuple(percentiles) == (0.25, 0.5, 0.75) else [
-        f"p{int(round(p * 100))}" for p in percentiles
-    ]
-    return long.groupBy("variable").agg(
+    names = [f"p{int(round(p * 100))}" for p in percentiles]
+    moments = long.groupBy("variable").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        *[F.percentile("value", p).alias(n) for p, n in zip(percentiles, names)],
         F.max("value").alias("max"),
     )
+    q = exact_percentiles(long, ["variable"], "value", list(percentiles))
+    out = moments.join(q, "variable", "left")
+    return out.select("variable", "n", "mean", "std", "min", *names, "max")
 
 
 def brand_summary(panel: DataFrame, brand: str = "brand") -> DataFrame:
