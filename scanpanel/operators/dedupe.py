@@ -63,7 +63,7 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def require_unique(df: DataFrame, keys: Sequence[str], what: str = "table") -> None:
-    """Raise when ``df`` repeats a key (the many-to-one join contract)."""
+    """Raise when ``df`` repeats a key (the many-to-one join requirement)."""
     dup = repeated_keys(df, keys).limit(5).collect()
     if dup:
         sample = ", ".join(str(tuple(r[k] for k in keys)) for r in dup)

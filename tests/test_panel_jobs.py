@@ -1,4 +1,4 @@
-"""Panel, instrument, share and report jobs against their reference SQL."""
+"""Panel, instrument, share and report jobs against an independent SQL statement."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql, keys):
+def test_matches_sql_statement(spark, folder, name, job, sql, keys):
     data_dir = os.path.join(data_root(), folder)
     got = spark_frame(job(spark, data_dir))
     want = duck_frame(data_dir, sql)

@@ -1,4 +1,4 @@
-"""Movement reports against reference SQL; the price sketch against exact ranks."""
+"""Movement reports against an independent SQL statement; the price sketch against exact ranks."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql, keys):
+def test_matches_sql_statement(spark, folder, name, job, sql, keys):
     data_dir = os.path.join(data_root(), folder)
     assert_same_rows(spark_frame(job(spark, data_dir)), duck_frame(data_dir, sql), keys=keys)
 
