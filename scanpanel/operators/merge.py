@@ -86,13 +86,20 @@ def merge_sales(
     traffic: DataFrame | None = None,
     demo: DataFrame | None = None,
     keep_catalog_row_no: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Valid movement rows with their catalogue record, traffic count and demographics.
 
     One output row per surviving movement row; repeated valid rows all stay.
     ``traffic`` and ``demo`` are optional because left joins on unique keys
     never change the row set: jobs that do not read those columns skip them.
+    Right-hand tables are made unique by keeping their first record; with
+    ``strict`` the merge instead refuses to run when any of them repeats a key.
     """
+    if strict:
+        if traffic is None or demo is None:
+            raise ValueError("a strict merge checks all three right-hand tables")
+        check_join_keys(catalog, traffic, demo)
     sales = movement.filter(is_valid_sale()).select(
         pad_upc("upc").alias("upc"), "store", "week", "move", "price", "qty", "profit", "sale", "ok"
     )

@@ -219,3 +219,27 @@ def test_one_market_policies_and_elasticities(spark):
     assert math.isclose(got[("A", "A")]["flavored_semi_delta"], -0.07 * math.log(2.0))
     assert math.isclose(got[("B", "A")]["flavored_semi_delta"], 0.02 * math.log(2.0))
     assert abs(got[("A", "B")]["flavored_semi_delta"]) < 1e-15
+
+
+def test_strict_merge_refuses_repeated_keys(spark):
+    from scanpanel.operators.merge import merge_sales
+
+    movement = spark.createDataFrame(
+        [("123", 1, 1, 2.0, 3.0, 1.0, 0.1, None, 1)],
+        "upc string, store long, week long, move double, price double, qty double, profit double, sale string, ok long",
+    )
+    catalog = spark.createDataFrame([("123", 0), ("0123", 1)], "upc string, row_no long")
+    for col in ["com_code", "nitem", "descrip", "size_carton_pack", "case"]:
+        catalog = catalog.withColumn(col, F.lit(None).cast("string"))
+    for col in ["cigarettes", "generic_hardcoded", "generic_automated", "value", "premium", "flavored", "cigar", "snuff", "loose_tobacco"]:
+        catalog = catalog.withColumn(col, F.lit(1).cast("long"))
+    catalog = catalog.withColumn("implied_discount", F.lit(None).cast("double"))
+    traffic = spark.createDataFrame([(1, 1, 5.0, 0)], "store long, week long, custcoun double, row_no long")
+    demo = spark.createDataFrame([(1, 0)], "store long, row_no long")
+    for col in ["zone"]:
+        demo = demo.withColumn(col, F.lit(None).cast("long"))
+    for col in ["income", "educ", "hsizeavg", "age9", "age60", "ethnic", "nocar", "poverty"]:
+        demo = demo.withColumn(col, F.lit(None).cast("double"))
+    assert merge_sales(movement, catalog, traffic, demo).count() == 1
+    with pytest.raises(ValueError):
+        merge_sales(movement, catalog, traffic, demo, strict=True)
