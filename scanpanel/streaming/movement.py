@@ -84,11 +84,13 @@ def _held_rows(spark: SparkSession, target: str) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int) -> None:
     """Upsert one micro-batch into the keyed table and record its store-week deltas.
 
-    Only the weeks present in the batch are read from the held table (the
-    semi join on the partition column prunes the rest).
+    Only the week partitions present in the batch are read from the held
+    table: the batch's distinct weeks (bounded by the calendar) become a
+    partition filter, so the scan is pruned however large the table grows.
     """
     incoming = keep_latest(batch.withColumn("upc", pad_upc("upc")), KEY, ORDER, MOVEMENT_COLUMNS).persist()
-    held = _held_rows(spark, target).filter(F.col("epoch") < epoch).drop("epoch")
+    weeks = [r["week"] for r in incoming.select("week").distinct().collect()]
+    held = _held_rows(spark, target).filter((F.col("epoch") < epoch) & F.col("week").isin(weeks)).drop("epoch")
     held = held.join(incoming.select(*KEY), KEY, "left_semi")
     prev = keep_latest(held, KEY, ORDER, MOVEMENT_COLUMNS)
     old = prev.select(*KEY, *[F.col(c).alias(f"old_{c}") for c in MOVEMENT_COLUMNS if c not in KEY])
