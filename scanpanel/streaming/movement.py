@@ -12,7 +12,9 @@ Storage layout under ``target``::
                               valid-row count caused by micro-batch E
 
 The keyed table is the latest row per key over all ``current`` epochs, and
-store-week sales are the sums of all ``deltas``.  Micro-batch E only reads
+store-week sales are the sums of all ``deltas``.  ``compact`` folds epochs up
+to a given one into ``snapshot/current/upto=E`` and ``snapshot/deltas/upto=E``;
+readers then start from the newest snapshot and add only younger epochs.  Micro-batch E only reads
 epochs before E and only overwrites its own folders, so when a restarted query
 replays E from the streaming checkpoint it rewrites identical output: nothing
 is lost or counted twice, whatever the batch boundaries.
@@ -25,6 +27,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from scanpanel.functions.upc import pad_upc
@@ -77,8 +80,36 @@ def _newer(a: str, b: str) -> Column:
 CURRENT_SCHEMA = T.StructType([*MOVEMENT.fields, T.StructField("epoch", T.LongType())])
 
 
-def _held_rows(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(target, "current"))
+SNAPSHOT_SCHEMA = T.StructType([*MOVEMENT.fields, T.StructField("upto", T.LongType())])
+DELTA_SNAPSHOT_SCHEMA = T.StructType([*DELTA_SCHEMA.fields, T.StructField("upto", T.LongType())])
+
+
+def _latest_snapshot(spark: SparkSession, target: str, kind: str, before: int | None = None) -> int | None:
+    """The newest compacted epoch of ``kind`` (``current`` or ``deltas``) below ``before``.
+
+    Snapshots are found by Spark's partition discovery, so any file system
+    the session can read works; only committed output files are visible.
+    """
+    schema = SNAPSHOT_SCHEMA if kind == "current" else DELTA_SNAPSHOT_SCHEMA
+    try:
+        snaps = spark.read.schema(schema).parquet(os.path.join(target, "snapshot", kind))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    if before is not None:
+        snaps = snaps.filter(F.col("upto") < before)
+    return snaps.select(F.max("upto")).first()[0]
+
+
+def _held_rows(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """Row versions with their epoch: the newest snapshot (as its epoch) plus later change-log epochs."""
+    log = spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(target, "current"))
+    snap = _latest_snapshot(spark, target, "current", before)
+    if snap is None:
+        return log
+    base = spark.read.schema(MOVEMENT).parquet(os.path.join(target, "snapshot", "current", f"upto={snap}"))
+    return base.withColumn("epoch", F.lit(snap).cast("long")).unionByName(log.filter(F.col("epoch") > snap))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int) -> None:
@@ -90,7 +121,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int)
     """
     incoming = keep_latest(batch.withColumn("upc", pad_upc("upc")), KEY, ORDER, MOVEMENT_COLUMNS).persist()
     weeks = [r["week"] for r in incoming.select("week").distinct().collect()]
-    held = _held_rows(spark, target).filter((F.col("epoch") < epoch) & F.col("week").isin(weeks)).drop("epoch")
+    held = _held_rows(spark, target, epoch).filter((F.col("epoch") < epoch) & F.col("week").isin(weeks)).drop("epoch")
     held = held.join(incoming.select(*KEY), KEY, "left_semi")
     prev = keep_latest(held, KEY, ORDER, MOVEMENT_COLUMNS)
     old = prev.select(*KEY, *[F.col(c).alias(f"old_{c}") for c in MOVEMENT_COLUMNS if c not in KEY])
@@ -142,9 +173,43 @@ def keyed_table(spark: SparkSession, target: str) -> DataFrame:
     return keep_latest(rows, KEY, ORDER, MOVEMENT_COLUMNS)
 
 
+def _delta_rows(spark: SparkSession, target: str) -> DataFrame:
+    log = spark.read.schema(DELTA_SCHEMA_WITH_EPOCH).parquet(os.path.join(target, "deltas"))
+    snap = _latest_snapshot(spark, target, "deltas")
+    if snap is None:
+        return log.drop("epoch")
+    base = spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(target, "snapshot", "deltas", f"upto={snap}"))
+    return base.unionByName(log.filter(F.col("epoch") > snap).drop("epoch"))
+
+
+def compact(spark: SparkSession, target: str, upto_epoch: int) -> None:
+    """Write snapshots of the keyed table and of the summed deltas as of ``upto_epoch``.
+
+    Later reads start from the newest snapshot and only add younger epochs.
+    Snapshots go to new folders (``snapshot/*/upto=E``) and nothing is
+    removed; rewriting the same snapshot gives the same files.
+    """
+    rows = _held_rows(spark, target).filter(F.col("epoch") <= upto_epoch).drop("epoch")
+    keyed = keep_latest(rows, KEY, ORDER, MOVEMENT_COLUMNS)
+    keyed.write.mode("overwrite").partitionBy("week").parquet(
+        os.path.join(target, "snapshot", "current", f"upto={upto_epoch}")
+    )
+    log = spark.read.schema(DELTA_SCHEMA_WITH_EPOCH).parquet(os.path.join(target, "deltas"))
+    snap = _latest_snapshot(spark, target, "deltas", upto_epoch)
+    if snap is None:
+        deltas = log.filter(F.col("epoch") <= upto_epoch).drop("epoch")
+    else:
+        base = spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(target, "snapshot", "deltas", f"upto={snap}"))
+        deltas = base.unionByName(log.filter((F.col("epoch") > snap) & (F.col("epoch") <= upto_epoch)).drop("epoch"))
+    summed = deltas.groupBy("store", "week").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("n_valid").alias("n_valid")
+    )
+    summed.write.mode("overwrite").parquet(os.path.join(target, "snapshot", "deltas", f"upto={upto_epoch}"))
+
+
 def store_week_sales(spark: SparkSession, target: str) -> DataFrame:
     """Units and revenue per store and week over current valid rows, from the summed deltas."""
-    d = spark.read.schema(DELTA_SCHEMA_WITH_EPOCH).parquet(os.path.join(target, "deltas")).drop("epoch")
+    d = _delta_rows(spark, target)
     out = d.groupBy("store", "week").agg(
         F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("n_valid").alias("n_valid")
     )

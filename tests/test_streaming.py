@@ -74,3 +74,32 @@ def test_replayed_epoch_is_idempotent(spark):
     merge_batch(spark, batch, target, 0)
     again = store_week_sales(spark, target).toPandas()
     assert_same_rows(first, again, keys=["store", "week"])
+
+
+def test_compaction_keeps_results(spark):
+    """A snapshot after the first batches, then more batches: results still equal the dedupe."""
+    from scanpanel.streaming.movement import _latest_snapshot, compact
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    work = tempfile.mkdtemp(prefix="scanpanel-compact-")
+    slices = _arrival_files(spark, data_dir, os.path.join(work, "slices"), n_files=4)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    target, checkpoint = os.path.join(work, "table"), os.path.join(work, "ckpt")
+    for i, p in enumerate(slices):
+        for name in os.listdir(p):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(p, name), os.path.join(source, f"s{i}-{name}"))
+        run_upsert(spark, os.path.join(source, "*.parquet"), target, checkpoint, max_files=1)
+        if i == 1:
+            compact(spark, target, upto_epoch=1)
+            assert _latest_snapshot(spark, target, "current") == 1
+            assert _latest_snapshot(spark, target, "deltas") == 1
+    got = keyed_table(spark, target).toPandas()
+    assert_same_rows(got, duck_frame(data_dir, ingest.MOVEMENT_DEDUPE_SQL), keys=["upc", "store", "week"])
+    sql = (
+        "WITH c AS (" + ingest.MOVEMENT_DEDUPE_SQL + ") SELECT store, week, sum(move) AS units, "
+        "sum(price * move / CASE WHEN qty > 0 THEN qty ELSE 1 END) AS revenue FROM c "
+        "WHERE ok = 1 AND move > 0 AND price > 0 GROUP BY 1, 2"
+    )
+    assert_same_rows(store_week_sales(spark, target).toPandas(), duck_frame(data_dir, sql), keys=["store", "week"])
