@@ -360,3 +360,35 @@ def independent_instruments(
             base = rank
             kept.append(z)
     return kept
+
+
+def shea_partial_r2(df: DataFrame, exog: Sequence[str], endog: Sequence[str], instruments: Sequence[str]) -> dict:
+    """Shea's partial R-squared of each endogenous regressor, from one cross-product pass.
+
+    With ``A = X'X`` and ``B = X'P_V X`` (``V`` = exogenous plus excluded
+    instruments) and ``W`` the other regressors, it is
+    ``(B_kk - B_kW B_WW^-1 B_Wk) / (A_kk - A_kW A_WW^-1 A_Wk)``.
+    """
+    xcols = [*exog, *endog]
+    vcols = [*exog, *instruments]
+    allcols = list(dict.fromkeys([*xcols, *vcols]))
+    m = cross_products(df, allcols)
+    idx = {c: i for i, c in enumerate(allcols)}
+    xi = [idx[c] for c in xcols]
+    vi = [idx[c] for c in vcols]
+    a = m[np.ix_(xi, xi)]
+    vx = m[np.ix_(vi, xi)]
+    b = vx.T @ np.linalg.pinv(m[np.ix_(vi, vi)]) @ vx
+    out = {}
+    for name in endog:
+        k = xcols.index(name)
+        w = [j for j in range(len(xcols)) if j != k]
+
+        def resid(mat: np.ndarray) -> float:
+            if not w:
+                return float(mat[k, k])
+            return float(mat[k, k] - mat[k, w] @ np.linalg.pinv(mat[np.ix_(w, w)]) @ mat[w, k])
+
+        den = resid(a)
+        out[name] = resid(b) / den if den > 0 else float("nan")
+    return out

@@ -174,3 +174,25 @@ def test_gmm_recovers_planted_sigma(planted_products):
     res = problem.solve([0.3], upper=1.5, points=7, rounds=4)
     assert abs(res.sigma[0] - 0.6) < 0.2
     assert abs(res.beta[1] + 1.0) < 0.4
+
+
+def test_shea_partial_r2_matches_numpy(spark):
+    from scanpanel.models.linear import shea_partial_r2
+
+    rng = np.random.default_rng(9)
+    n = 2000
+    w = rng.normal(size=n)
+    z1, z2 = rng.normal(size=n), rng.normal(size=n)
+    x1 = z1 + 0.5 * z2 + 0.3 * w + rng.normal(size=n)
+    x2 = z1 - z2 + rng.normal(size=n)
+    pdf = pd.DataFrame({"w": w, "z1": z1, "z2": z2, "x1": x1, "x2": x2})
+    got = shea_partial_r2(spark.createDataFrame(pdf), ["w"], ["x1", "x2"], ["z1", "z2"])
+    v = pdf[["w", "z1", "z2"]].to_numpy()
+    proj = v @ np.linalg.lstsq(v, pdf[["w", "x1", "x2"]].to_numpy(), rcond=None)[0]
+    x = pdf[["w", "x1", "x2"]].to_numpy()
+    for k, name in ((1, "x1"), (2, "x2")):
+        others = [j for j in range(3) if j != k]
+        xt = x[:, k] - x[:, others] @ np.linalg.lstsq(x[:, others], x[:, k], rcond=None)[0]
+        xh = proj[:, k] - proj[:, others] @ np.linalg.lstsq(proj[:, others], proj[:, k], rcond=None)[0]
+        want = (xt @ xh) ** 2 / ((xt @ xt) * (xh @ xh))
+        assert np.isclose(got[name], want, rtol=1e-8)
