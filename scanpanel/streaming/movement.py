@@ -7,22 +7,26 @@ are applied whenever they arrive.
 
 Storage layout under ``target``::
 
-    current/epoch=E/week=W/   rows that became current in micro-batch E
-    deltas/epoch=E/           store-week changes of units, revenue and
-                              valid-row count caused by micro-batch E
-
-The keyed table is the latest row per key over all ``current`` epochs, and
-store-week sales are the sums of all ``deltas``.  ``compact`` folds epochs up
-to a given one into ``snapshot/current/upto=E`` and ``snapshot/deltas/upto=E``;
-readers then start from the newest snapshot and add only younger epochs.  Micro-batch E only reads
-epochs before E and only overwrites its own folders, so when a restarted query
-replays E from the streaming checkpoint it rewrites identical output: nothing
-is lost or counted twice, whatever the batch boundaries.
+    current/epoch=E/attempt=A/week=W/  rows that became current in micro-batch E
+    deltas/epoch=E/attempt=A/          store-week changes of units, revenue and
+                                       valid-row count caused by micro-batch E
+    commits/current/run=A/             marker written after attempt A's data
+
+The keyed table is the latest row per key over all committed epochs (one
+attempt per epoch), and store-week sales are the sums of committed deltas.  ``compact`` folds epochs up
+to a given one into ``snapshot/current/upto=E`` and ``snapshot/deltas/upto=E``
+(also committed by a marker); readers then start from the newest snapshot
+and add only younger epochs.  Micro-batch E only reads
+epochs before E and writes only new folders, so when a restarted query
+replays E from the streaming checkpoint the new attempt holds identical
+output and readers count one of them: nothing is lost or counted twice,
+whatever the batch boundaries, and no earlier file is ever removed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +51,6 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("n_valid", T.LongType()),
     ]
 )
-DELTA_SCHEMA_WITH_EPOCH = T.StructType([*DELTA_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 
 
 def movement_stream(spark: SparkSession, source_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,39 +80,70 @@ def _newer(a: str, b: str) -> Column:
     )
 
 
-CURRENT_SCHEMA = T.StructType([*MOVEMENT.fields, T.StructField("epoch", T.LongType())])
-
+CURRENT_SCHEMA = T.StructType(
+    [*MOVEMENT.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+DELTA_LOG_SCHEMA = T.StructType(
+    [*DELTA_SCHEMA.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+SNAPSHOT_SCHEMA = T.StructType(
+    [*MOVEMENT.fields, T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+DELTA_SNAPSHOT_SCHEMA = T.StructType(
+    [*DELTA_SCHEMA.fields, T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
 
-SNAPSHOT_SCHEMA = T.StructType([*MOVEMENT.fields, T.StructField("upto", T.LongType())])
-DELTA_SNAPSHOT_SCHEMA = T.StructType([*DELTA_SCHEMA.fields, T.StructField("upto", T.LongType())])
 
+def _path(target: str, *parts: str) -> str:
+    return os.path.join(target, *parts)
 
-def _latest_snapshot(spark: SparkSession, target: str, kind: str, before: int | None = None) -> int | None:
-    """The newest compacted epoch of ``kind`` (``current`` or ``deltas``) below ``before``.
 
-    Snapshots are found by Spark's partition discovery, so any file system
-    the session can read works; only committed output files are visible.
-    """
-    schema = SNAPSHOT_SCHEMA if kind == "current" else DELTA_SNAPSHOT_SCHEMA
+def _read(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
     try:
-        snaps = spark.read.schema(schema).parquet(os.path.join(target, "snapshot", kind))
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
+
+
+def _commit(spark: SparkSession, target: str, log: str, epoch: int, attempt: str) -> None:
+    """Record that ``attempt`` wrote every file of ``epoch``; written after the data."""
+    marker = spark.createDataFrame([(epoch, attempt)], COMMIT_SCHEMA).coalesce(1)
+    marker.write.parquet(_path(target, log, f"run={attempt}"))
+
+
+def _accepted(spark: SparkSession, target: str, log: str) -> DataFrame:
+    """One committed attempt per epoch (replays of an epoch write identical content)."""
+    commits = _read(spark, COMMIT_SCHEMA, _path(target, log))
+    if commits is None:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+
+
+def _latest_snapshot(spark: SparkSession, target: str, kind: str, before: int | None = None):
+    """``(upto, attempt)`` of the newest committed snapshot of ``kind`` below ``before``, or None."""
+    acc = _accepted(spark, target, f"snapshot_commits/{kind}")
     if before is not None:
-        snaps = snaps.filter(F.col("upto") < before)
-    return snaps.select(F.max("upto")).first()[0]
+        acc = acc.filter(F.col("epoch") < before)
+    row = acc.orderBy(F.col("epoch").desc()).first()
+    return None if row is None else (int(row["epoch"]), row["attempt"])
 
 
 def _held_rows(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
-    """Row versions with their epoch: the newest snapshot (as its epoch) plus later change-log epochs."""
-    log = spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(target, "current"))
+    """Committed row versions with their epoch: newest snapshot (as its epoch) plus later epochs."""
+    log = _read(spark, CURRENT_SCHEMA, _path(target, "current"))
+    if log is None:
+        log = spark.createDataFrame([], CURRENT_SCHEMA)
+    log = log.join(F.broadcast(_accepted(spark, target, "commits/current")), ["epoch", "attempt"], "left_semi")
+    log = log.drop("attempt")
     snap = _latest_snapshot(spark, target, "current", before)
     if snap is None:
         return log
-    base = spark.read.schema(MOVEMENT).parquet(os.path.join(target, "snapshot", "current", f"upto={snap}"))
-    return base.withColumn("epoch", F.lit(snap).cast("long")).unionByName(log.filter(F.col("epoch") > snap))
+    upto, attempt = snap
+    base = spark.read.schema(MOVEMENT).parquet(_path(target, "snapshot", "current", f"upto={upto}", f"attempt={attempt}"))
+    return base.withColumn("epoch", F.lit(upto).cast("long")).unionByName(log.filter(F.col("epoch") > upto))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int) -> None:
@@ -118,7 +152,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int)
     Only the week partitions present in the batch are read from the held
     table: the batch's distinct weeks (bounded by the calendar) become a
     partition filter, so the scan is pruned however large the table grows.
+    Each call writes to fresh folders and commits them with a marker, so a
+    replayed epoch never touches files of an earlier attempt.
     """
+    attempt = uuid.uuid4().hex
     incoming = keep_latest(batch.withColumn("upc", pad_upc("upc")), KEY, ORDER, MOVEMENT_COLUMNS).persist()
     weeks = [r["week"] for r in incoming.select("week").distinct().collect()]
     held = _held_rows(spark, target, epoch).filter((F.col("epoch") < epoch) & F.col("week").isin(weeks)).drop("epoch")
@@ -129,8 +166,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int)
     had_old = F.col("old_row_no").isNotNull()
     changed = joined.filter(~had_old | _newer("", "old_")).persist()
 
-    changed.select(*MOVEMENT_COLUMNS).write.mode("overwrite").partitionBy("week").parquet(
-        os.path.join(target, "current", f"epoch={epoch}")
+    changed.select(*MOVEMENT_COLUMNS).write.partitionBy("week").parquet(
+        _path(target, "current", f"epoch={epoch}", f"attempt={attempt}")
     )
     new_c = _contribution("")
     old_c = _contribution("old_")
@@ -141,7 +178,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int)
     ).groupBy("store", "week").agg(
         F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("n_valid").alias("n_valid")
     )
-    deltas.write.mode("overwrite").parquet(os.path.join(target, "deltas", f"epoch={epoch}"))
+    deltas.write.parquet(_path(target, "deltas", f"epoch={epoch}", f"attempt={attempt}"))
+    _commit(spark, target, "commits/current", epoch, attempt)
     changed.unpersist()
     incoming.unpersist()
 
@@ -151,10 +189,6 @@ def start_movement_upsert(
 ) -> StreamingQuery:
     """Start the upsert query; ``checkpoint`` holds its progress and makes restarts exact."""
     spark = stream.sparkSession
-    seed = spark.createDataFrame([], MOVEMENT)
-    seed.write.mode("ignore").partitionBy("week").parquet(os.path.join(target, "current", "epoch=-1"))
-    empty_deltas = spark.createDataFrame([], DELTA_SCHEMA)
-    empty_deltas.write.mode("ignore").parquet(os.path.join(target, "deltas", "epoch=-1"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
         merge_batch(spark, batch, target, epoch)
@@ -173,38 +207,41 @@ def keyed_table(spark: SparkSession, target: str) -> DataFrame:
     return keep_latest(rows, KEY, ORDER, MOVEMENT_COLUMNS)
 
 
-def _delta_rows(spark: SparkSession, target: str) -> DataFrame:
-    log = spark.read.schema(DELTA_SCHEMA_WITH_EPOCH).parquet(os.path.join(target, "deltas"))
-    snap = _latest_snapshot(spark, target, "deltas")
+def _delta_rows(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
+    """Committed store-week deltas: newest snapshot sums plus later epochs (up to ``upto``)."""
+    log = _read(spark, DELTA_LOG_SCHEMA, _path(target, "deltas"))
+    if log is None:
+        log = spark.createDataFrame([], DELTA_LOG_SCHEMA)
+    log = log.join(F.broadcast(_accepted(spark, target, "commits/current")), ["epoch", "attempt"], "left_semi")
+    if upto is not None:
+        log = log.filter(F.col("epoch") <= upto)
+    snap = _latest_snapshot(spark, target, "deltas", None if upto is None else upto + 1)
     if snap is None:
-        return log.drop("epoch")
-    base = spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(target, "snapshot", "deltas", f"upto={snap}"))
-    return base.unionByName(log.filter(F.col("epoch") > snap).drop("epoch"))
+        return log.drop("epoch", "attempt")
+    s_upto, attempt = snap
+    base = spark.read.schema(DELTA_SCHEMA).parquet(_path(target, "snapshot", "deltas", f"upto={s_upto}", f"attempt={attempt}"))
+    return base.unionByName(log.filter(F.col("epoch") > s_upto).drop("epoch", "attempt"))
 
 
 def compact(spark: SparkSession, target: str, upto_epoch: int) -> None:
     """Write snapshots of the keyed table and of the summed deltas as of ``upto_epoch``.
 
-    Later reads start from the newest snapshot and only add younger epochs.
-    Snapshots go to new folders (``snapshot/*/upto=E``) and nothing is
-    removed; rewriting the same snapshot gives the same files.
+    Later reads start from the newest committed snapshot and only add younger
+    epochs.  Each compaction writes new folders and a commit marker; nothing
+    is removed.
     """
+    attempt = uuid.uuid4().hex
     rows = _held_rows(spark, target).filter(F.col("epoch") <= upto_epoch).drop("epoch")
     keyed = keep_latest(rows, KEY, ORDER, MOVEMENT_COLUMNS)
-    keyed.write.mode("overwrite").partitionBy("week").parquet(
-        os.path.join(target, "snapshot", "current", f"upto={upto_epoch}")
+    keyed.write.partitionBy("week").parquet(
+        _path(target, "snapshot", "current", f"upto={upto_epoch}", f"attempt={attempt}")
     )
-    log = spark.read.schema(DELTA_SCHEMA_WITH_EPOCH).parquet(os.path.join(target, "deltas"))
-    snap = _latest_snapshot(spark, target, "deltas", upto_epoch)
-    if snap is None:
-        deltas = log.filter(F.col("epoch") <= upto_epoch).drop("epoch")
-    else:
-        base = spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(target, "snapshot", "deltas", f"upto={snap}"))
-        deltas = base.unionByName(log.filter((F.col("epoch") > snap) & (F.col("epoch") <= upto_epoch)).drop("epoch"))
-    summed = deltas.groupBy("store", "week").agg(
+    summed = _delta_rows(spark, target, upto_epoch).groupBy("store", "week").agg(
         F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("n_valid").alias("n_valid")
     )
-    summed.write.mode("overwrite").parquet(os.path.join(target, "snapshot", "deltas", f"upto={upto_epoch}"))
+    summed.write.parquet(_path(target, "snapshot", "deltas", f"upto={upto_epoch}", f"attempt={attempt}"))
+    _commit(spark, target, "snapshot_commits/current", upto_epoch, attempt)
+    _commit(spark, target, "snapshot_commits/deltas", upto_epoch, attempt)
 
 
 def store_week_sales(spark: SparkSession, target: str) -> DataFrame:

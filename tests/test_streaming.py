@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanpanel.plans import ingest
 from scanpanel.plans.streams import run_upsert
-from scanpanel.streaming.movement import DELTA_SCHEMA, keyed_table, merge_batch, store_week_sales
+from scanpanel.streaming.movement import keyed_table, merge_batch, store_week_sales
 from tests.compare import assert_same_rows, duck_frame
 from tests.conftest import data_root
 
@@ -65,15 +65,13 @@ def test_replayed_epoch_is_idempotent(spark):
     work = tempfile.mkdtemp(prefix="scanpanel-replay-")
     target = os.path.join(work, "table")
     batch = spark.read.parquet(os.path.join(data_dir, "movement.parquet"))
-    spark.createDataFrame([], batch.schema).write.mode("ignore").partitionBy("week").parquet(
-        os.path.join(target, "current", "epoch=-1")
-    )
-    spark.createDataFrame([], DELTA_SCHEMA).write.parquet(os.path.join(target, "deltas", "epoch=-1"))
     merge_batch(spark, batch, target, 0)
     first = store_week_sales(spark, target).toPandas()
     merge_batch(spark, batch, target, 0)
     again = store_week_sales(spark, target).toPandas()
     assert_same_rows(first, again, keys=["store", "week"])
+    want = duck_frame(data_dir, ingest.MOVEMENT_DEDUPE_SQL)
+    assert_same_rows(keyed_table(spark, target).toPandas(), want, keys=["upc", "store", "week"])
 
 
 def test_compaction_keeps_results(spark):
@@ -93,8 +91,8 @@ def test_compaction_keeps_results(spark):
         run_upsert(spark, os.path.join(source, "*.parquet"), target, checkpoint, max_files=1)
         if i == 1:
             compact(spark, target, upto_epoch=1)
-            assert _latest_snapshot(spark, target, "current") == 1
-            assert _latest_snapshot(spark, target, "deltas") == 1
+            assert _latest_snapshot(spark, target, "current")[0] == 1
+            assert _latest_snapshot(spark, target, "deltas")[0] == 1
     got = keyed_table(spark, target).toPandas()
     assert_same_rows(got, duck_frame(data_dir, ingest.MOVEMENT_DEDUPE_SQL), keys=["upc", "store", "week"])
     sql = (
