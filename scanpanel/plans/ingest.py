@@ -38,7 +38,7 @@ def movement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean movement rows; rejected rows are written to a quarantine table with a reason."""
     clean, quarantine = split_ingest(t.read_movement(spark, data_dir))
     folder = run_folder(spark, "movement_ingest")
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    quarantine.write.parquet(f"{folder}/quarantine")
     return materialize(spark, clean, f"{folder}/clean")
 
 

@@ -100,9 +100,12 @@ def write_table(
     path: str,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write a result table; CSV gets a header, Parquet is the stage format."""
+    """Write a result table; CSV gets a header, Parquet is the stage format.
+
+    By default an existing path is an error, so no earlier output is replaced.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
