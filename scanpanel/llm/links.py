@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanpanel.plans.common import cut_lineage
+from scanpanel.plans.common import cut_lineage, materialize, run_folder
 
 BROADCAST_ROWS = 1 << 20
 
@@ -31,7 +31,8 @@ def with_texts(pairs: DataFrame, texts: DataFrame, owners: DataFrame) -> DataFra
     wanted = cut_lineage(owners.join(nodes, "node", "left_semi").select("node", "id"))
     same = (F.col("t.node") == F.col("w.node")) & F.col("t.id").eqNullSafe(F.col("w.id"))
     found = texts.alias("t").join(sized(wanted).alias("w"), same, "left_semi")
-    found = cut_lineage(found.groupBy("node").agg(F.min("text").alias("text")))
+    found = found.groupBy("node").agg(F.min("text").alias("text"))
+    found = materialize(pairs.sparkSession, found, run_folder(pairs.sparkSession, "compared_texts"))
     side_a, side_b = (found.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
     return pairs.join(side_b, "b").join(side_a, "a")
 
