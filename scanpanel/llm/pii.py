@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanpanel.llm.links import sized
 from scanpanel.plans.common import cut_lineage, materialize, run_folder
 
 KINDS = ("email", "ip", "card", "phone")
@@ -97,8 +98,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in own])
             found = context_finds(text, own) if own or CLUE.search(text) else []
             finds.append([dict(zip(("seed", "pattern", "token", "start", "end"), f, strict=True)) for f in found])
-        columns = [batch.column("id"), batch.column("text_hash"), pa.array(spans, pa.list_(SPAN)), pa.array(finds, pa.list_(FIND))]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "base", "finds"])
+        columns = [batch.column("id"), batch.column("row"), pa.array(spans, pa.list_(SPAN)), pa.array(finds, pa.list_(FIND))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "row", "base", "finds"])
 
 
 def _scores(prefix: str) -> list[str]:
@@ -138,10 +139,9 @@ def personal_data(
 ) -> DataFrame:
     """Personal data in each document row.
 
-    Returns the id, text_hash (64-bit hash of the text), base (entities in fixed
-    formats) and added (identifiers found by context), both arrays of
-    struct<kind, start, end> with the number of the kind in ``KINDS`` and code
-    points, in order. A pattern marks tokens of a kind if it and the token score
+    Returns the id, base (entities in fixed formats) and added (identifiers found
+    by context), both arrays of struct<kind, start, end> with the number of the
+    kind in ``KINDS`` and code points, in order. A pattern marks tokens of a kind if it and the token score
     at least ``sure`` for it and at least ``min_seeds`` different seeds follow
     the pattern. Added spans never overlap base ones.
 
@@ -150,11 +150,11 @@ def personal_data(
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), text.alias("text"))
     empty = F.array()
-    schema = rows.select("id", "text_hash", empty.cast(SPANS).alias("base"), empty.cast(FINDS).alias("finds")).schema
+    schema = rows.select("id", "row", empty.cast(SPANS).alias("base"), empty.cast(FINDS).alias("finds")).schema
     scanned = materialize(spark, rows.mapInArrow(_scan, schema), run_folder(spark, "personal_data"))
-    found = scanned.select("id", "text_hash", F.inline("finds"))
+    found = scanned.select("row", F.inline("finds"))
     edges = cut_lineage(found.groupBy("pattern", "token", "seed").agg(F.count("*").alias("n")))
     patterns, tokens = score_graph(edges, rounds)
     both = [F.least(p, t) for p, t in zip(_scores("p"), _scores("t"), strict=True)]
@@ -165,15 +165,11 @@ def personal_data(
         .join(patterns.where(F.col("n_seeds") >= min_seeds).where(F.greatest(*_scores("p")) >= sure), "pattern")
         .join(tokens, "token")
         .where(best >= sure)
-        .select("id", "text_hash", F.struct(kind.alias("kind"), "start", "end").alias("span"))
-    )
-    added = marked.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("span")).alias("added"))
-    same = F.col("a.id").eqNullSafe(F.col("b.id")) & (F.col("a.text_hash") == F.col("b.text_hash"))
-    return (
-        scanned.alias("a")
-        .join(added.alias("b"), same, "left")
-        .select(F.col("a.id").alias(id_column), "a.text_hash", "base", F.coalesce("added", empty.cast(SPANS)).alias("added"))
+        .select("row", F.struct(kind.alias("kind"), "start", "end").alias("span"))
     )
+    added = cut_lineage(marked.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("added")))
+    found = scanned.join(sized(added), "row", "left")
+    return found.select(F.col("id").alias(id_column), "base", F.coalesce("added", empty.cast(SPANS)).alias("added"))
 
 
 def spans_text(spans: Column) -> Column:
