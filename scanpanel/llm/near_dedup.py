@@ -13,10 +13,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanpanel.llm.links import components, distinct_texts, with_texts
+from scanpanel.llm.links import components, distinct_texts, sized, with_texts
 from scanpanel.llm.words import Words, mix, shingles, split_words, text_slices, uniform
 from scanpanel.plans.common import cut_lineage, materialize, run_folder
 
@@ -24,6 +24,7 @@ SHINGLE = 5
 BANDS, ROWS = 16, 4
 DRAWS = BANDS * ROWS
 FREQUENCY_BITS = 17  # words are counted in this many hash buckets
+ROW = "_row"
 ALL_PAIRS = 16  # texts of one band that are all compared with each other
 # For each draw, the order in which it borrows from others when no shingle falls to it.
 BORROW = np.stack([np.random.default_rng(7 + k).permutation(DRAWS) for k in range(DRAWS)], axis=1)
@@ -153,10 +154,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     more than ``ALL_PAIRS`` texts with a new centre each time until no link is
     found. So work stays in proportion to the rows, however large a group is.
 
-    Returns the id, class_id (smallest id of the class) and class_size (rows). A
-    document without near duplicates is its own class. Texts without words, null
-    ones included, are never duplicates. Rows with equal text share a class,
-    whatever their ids. Other columns are ignored.
+    Returns the id, text_hash, class_id (smallest id of the class, null before
+    all others), class_size (rows) and is_first, true for the row with that id
+    (of several, with the smallest text hash). A document without near duplicates
+    is its own class. Texts without words, null ones included, are never
+    duplicates. Rows with equal text share a class, whatever their ids. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     texts = distinct_texts(docs, id_column, text_column)
@@ -198,6 +201,32 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         links = links.unionByName(more)
     classes = full.select("id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = cut_lineage(classes)
-    groups = classes.groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
-    empty = signed.where(F.size("bands") == 0).select("id", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
-    return classes.join(groups, "root").select("id", "class_id", "class_size").unionByName(empty).withColumnRenamed("id", id_column)
+    first = F.min(F.struct("id", "node"))
+    groups = classes.groupBy("root").agg(first.alias("first"), F.count("*").alias("class_size"))
+    grouped = classes.join(groups, "root").select("id", "node", F.col("first.id").alias("class_id"), "class_size", (F.struct("id", "node") == F.col("first")).alias("is_first"))
+    alone = signed.where(F.size("bands") == 0)
+    alone = alone.select("id", "node", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("is_first"))
+    return grouped.unionByName(alone).withColumnsRenamed({"id": id_column, "node": "text_hash"})
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8) -> DataFrame:
+    """The documents with one row kept of each near-duplicate class: that with the smallest id, then text hash.
+
+    Rows without words all stay. Of rows that repeat both id and text one stays.
+    """
+    classes = cut_lineage(near_duplicates(docs, id_column, text_column, similarity).select(F.col(id_column).alias("id"), "text_hash", "class_size", "is_first"))
+    rows = distinct_texts(docs.withColumn(ROW, F.struct(*docs.columns)), ROW, text_column).select(F.col("id").alias(ROW), "node")
+    rows = rows.withColumn("id", F.col(ROW)[id_column])
+
+    def same(some: DataFrame) -> Column:
+        return rows["id"].eqNullSafe(some["id"]) & (rows["node"] == some["text_hash"])
+
+    later = cut_lineage(classes.where("NOT is_first").select("id", "text_hash").distinct())
+    kept = classes.where("is_first AND class_size > 1").groupBy("id", "text_hash").agg(F.count("*").alias("n"))
+    repeated = cut_lineage(kept.where("n > 1").select("id", "text_hash"))
+    gone = later.unionByName(repeated)
+    result = rows.join(sized(gone), same(gone), "left_anti")
+    if repeated.head(1):
+        once = rows.join(sized(repeated), same(repeated), "left_semi").groupBy("id", "node").agg(F.first(ROW).alias(ROW))
+        result = result.select(ROW).unionByName(once.select(ROW))
+    return result.select(f"{ROW}.*")
