@@ -76,7 +76,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -500, 500)))
 
 
-def _train_epoch(picked: list[np.ndarray], labels: np.ndarray, state: dict, rng: np.random.Generator, rate: float, batch: int = 64) -> None:
+def _train_epoch(picked: list[np.ndarray], labels: np.ndarray, state: dict, rng: np.random.Generator, rate: float, batch: int = 32) -> None:
     """One pass of Adagrad over passages given as n-gram lists, through both layers."""
     vectors, softmax, bias = state["vectors"], state["softmax"], state["bias"]
     order = rng.permutation(len(picked))
@@ -103,7 +103,7 @@ def _train_epoch(picked: list[np.ndarray], labels: np.ndarray, state: dict, rng:
 def sample_slices(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The texts in runs of bounded size, with the numbers of their rows."""
     batch = pa.RecordBatch.from_arrays([texts, pa.array(np.arange(len(texts)))], ["text", "row"])
-    for part in text_slices(batch, "text"):
+    for part in text_slices(batch, "text", 1 << 18):
         yield part.column("text"), part.column("row").to_numpy()
 
 
@@ -158,12 +158,10 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, rate: float = 0.
         for k in best[place < kept]:
             passages.append(ids[cuts[k] : cuts[k + 1]].copy())
             owners.append(numbers[rows[k]])
-    owners, ends = np.array(owners), np.cumsum([0, *map(len, passages)])
-    flat = np.concatenate(passages)
+    owners = np.array(owners)
     for epoch in range(epochs + 1):
         weights = (state["vectors"] @ (state["softmax"][:, 1] - state["softmax"][:, 0])).astype(np.float32)
-        sums = np.concatenate([[0.0], np.cumsum(weights[flat], dtype=np.float64)])
-        means = np.diff(sums[ends]) / (np.diff(ends) + SHRINK)
+        means = np.array([weights[p].sum() / (len(p) + SHRINK) for p in passages])
         worst = np.full(len(texts), -np.inf)
         np.maximum.at(worst, owners, means)
         if epoch < epochs:
