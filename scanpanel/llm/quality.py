@@ -57,14 +57,14 @@ def metadata_view(part: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
 def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 150, ridge: float = 1e-3) -> np.ndarray:
     """Weights of a logistic regression, intercept last, by accelerated gradient steps on centred columns."""
     x, y = np.column_stack([x, np.ones(len(x), np.float32)]), y.astype(np.float32)
-    scale = np.sqrt((x**2).mean(axis=0)) + 1e-3
-    z = x / scale
-    rate = 4.0 / (np.linalg.norm(z, axis=1) ** 2).mean()
-    w = back = np.zeros(z.shape[1], np.float32)
+    scale = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + 1e-3
+    x /= scale
+    rate = 4.0 / np.einsum("ij,ij->i", x, x).mean()
+    w = back = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
         ahead = w + step / (step + 3) * (w - back)
-        chance = 1 / (1 + np.exp(-np.clip(z @ ahead, -30, 30)))
-        back, w = w, (ahead - rate * (z.T @ (chance - y) / len(y) + ridge * ahead)).astype(np.float32)
+        chance = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
+        back, w = w, (ahead - rate * (x.T @ (chance - y) / len(y) + ridge * ahead)).astype(np.float32)
     return w / scale
 
 
@@ -123,7 +123,7 @@ def fit_quality(
     text_column: str = "text",
     label_column: str = "quality",
     metadata: Sequence[str] = ("source", "lang"),
-    train_rows: int = 4000,
+    train_rows: int = 3000,
 ) -> QualityModel:
     """Co-train on about ``train_rows`` labelled and as many unlabelled documents at most, taken by the hash of their id."""
     known = labels.where(F.col(label_column).isin(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).alias("label"))
