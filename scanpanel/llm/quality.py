@@ -116,6 +116,23 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
     return QualityModel(weights, curves)
 
 
+def sample_trainer(metadata: Sequence[str]) -> Callable:
+    """Arrow function that co-trains on all rows of one partition and yields the model as a row."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts).sort_by("id").combine_chunks()
+        parts = [p for batch in table.to_batches() for p in text_slices(batch, "text")]
+        views = np.concatenate([text_view(p.column("text")) for p in parts]), np.concatenate([metadata_view(p, metadata) for p in parts])
+        model = co_train(views, table.column("label").fill_null(-1).to_numpy().astype(np.int64))
+        arrays = [pa.array([w.tolist()], pa.list_(pa.float32())) for w in model.weights]
+        yield pa.RecordBatch.from_arrays([*arrays, pa.array([[x for c in model.curves for x in c]])], ["text", "metadata", "curves"])
+
+    return fit
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -125,20 +142,19 @@ def fit_quality(
     metadata: Sequence[str] = ("source", "lang"),
     train_rows: int = 3000,
 ) -> QualityModel:
-    """Co-train on about ``train_rows`` labelled and as many unlabelled documents at most, taken by the hash of their id."""
+    """Co-train on about ``train_rows`` labelled and as many unlabelled documents at most, taken by the hash of their id, in one Spark task."""
     known = labels.where(F.col(label_column).isin(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).alias("label"))
     order = F.pmod(F.xxhash64(id_column), F.lit(1 << 20))
     n_known, n_docs = max(known.count(), 1), max(docs.count(), 1)
     known = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(min(1.0, train_rows / n_known) * (1 << 20)))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *metadata, order.alias("order"))
     sample = rows.join(F.broadcast(known), "id", "left").where(F.col("label").isNotNull() | (F.col("order") < int(min(1.0, train_rows / n_docs) * (1 << 20))))
-    table = sample.drop("order").toArrow().sort_by("id").combine_chunks()
-    parts = [p for batch in table.to_batches() for p in text_slices(batch, "text")]
-    if not parts:
+    fitted = sample.drop("order").repartition(1).mapInArrow(sample_trainer(metadata), "text array<float>, metadata array<float>, curves array<double>").head()
+    if fitted is None:
         sizes = WORD_BUCKETS, LAYOUT + NAME_BUCKETS * len(metadata)
         return co_train(tuple(np.zeros((0, n), np.float32) for n in sizes), np.zeros(0))
-    views = np.concatenate([text_view(p.column("text")) for p in parts]), np.concatenate([metadata_view(p, metadata) for p in parts])
-    return co_train(views, table.column("label").fill_null(-1).to_numpy().astype(np.int64))
+    weights = tuple(np.array(fitted[v], np.float32) for v in ("text", "metadata"))
+    return QualityModel(weights, (tuple(fitted["curves"][:2]), tuple(fitted["curves"][2:])))
 
 
 def scorer(model: QualityModel, metadata: Sequence[str]) -> Callable:

@@ -182,18 +182,30 @@ def calibrate(values: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[
     return float(w[0] / scale), float(w[1])
 
 
+def _train_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on all rows of one partition; yields the model as a row."""
+    parts = list(batches)
+    if sum(part.num_rows for part in parts):
+        table = pa.Table.from_batches(parts).sort_by("id").combine_chunks()
+        model = train(table.column("text").combine_chunks(), table.column("label").to_numpy().astype(np.int64))
+        arrays = [pa.array([model.weights.tolist()], pa.list_(pa.float32())), pa.array([model.slope]), pa.array([model.offset])]
+        yield pa.RecordBatch.from_arrays(arrays, ["weights", "slope", "offset"])
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", train_rows: int = 6000
 ) -> ToxicityModel:
-    """Train on at most ``train_rows`` labelled documents, taken by the hash of their id.
+    """Train on at most ``train_rows`` labelled documents, taken by the hash of their id, in one Spark task.
 
     Rows without a label of 0 or 1 are left out. If none remain, every text scores near 0.
     """
     known = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id"))
     known = known.agg(F.max(label_column).alias("label")).orderBy(F.xxhash64("id"), "id").limit(train_rows)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(known), "id")
-    table = rows.select("text", "label", "id").toArrow().sort_by("id").combine_chunks()
-    return train(table.column("text").combine_chunks(), table.column("label").to_numpy().astype(np.int64))
+    fitted = rows.repartition(1).mapInArrow(_train_sample, "weights array<float>, slope double, offset double").head()
+    if fitted is None:
+        return train(pa.array([], pa.string()), np.zeros(0, np.int64))
+    return ToxicityModel(np.array(fitted["weights"], np.float32), fitted["slope"], fitted["offset"])
 
 
 def scorer(model: ToxicityModel) -> Callable:
