@@ -42,21 +42,22 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: each node's larger neighbours
     are linked to its smallest neighbour, then its smaller ones are. The number
-    of rounds grows with the logarithm of the longest chain.
+    of rounds grows with the logarithm of the longest chain. While there are few
+    links, the tables of smallest neighbours are broadcast instead of shuffled.
     """
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct())
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "next")
-        least = both.groupBy("node").agg(F.min("next").alias("least")).select("node", F.least("node", "least").alias("least"))
-        edges = both.where("next > node").join(least, "node").select(F.col("next").alias("high"), F.col("least").alias("low")).distinct()
-        least = edges.groupBy("high").agg(F.min("low").alias("least"))
-        joined = edges.join(least, "high")
-        pairs = F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))
-        edges = cut_lineage(joined.select(F.inline(pairs)).where("high > low").distinct())
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if new == state:
-            return edges.groupBy("high").agg(F.min("low").alias("root")).withColumnRenamed("high", "node").unionByName(
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(
                 edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
             )
         state = new
+        small = F.broadcast if new[0] <= BROADCAST_ROWS // 2 else lambda rows: rows
+        both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "next")
+        least = both.groupBy("node").agg(F.min("next").alias("least")).select("node", F.least("node", "least").alias("least"))
+        edges = cut_lineage(both.where("next > node").join(small(least), "node").select(F.col("next").alias("high"), F.col("least").alias("low")))
+        least = edges.groupBy("high").agg(F.min("low").alias("least"))
+        pairs = F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))
+        edges = cut_lineage(edges.join(small(least), "high").select(F.inline(pairs)).where("high > low").distinct())

@@ -183,22 +183,30 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return cut_lineage(both.mapInArrow(compare_texts(frequency), "a long, b long, similarity double").where(F.col("similarity") >= similarity))
 
     links = verified(centred(entries.withColumn("root", F.col("node")), 0))
-    salt = 0
+    roots = cut_lineage(components(links))
+    open_bands = entries.withColumn("root", F.col("node"))
+    merged, salt = roots, 0
     while True:
-        roots = cut_lineage(components(links))
-        rooted = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-        rooted = cut_lineage(rooted.join(apart, "band"))
+        # Only bands whose texts are still in different classes go on.
+        after = merged.select(F.col("node").alias("root"), F.col("root").alias("new"))
+        open_bands = open_bands.join(sized(after), "root", "left").select("band", "n", "node", F.coalesce("new", "root").alias("root"))
+        apart = open_bands.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+        open_bands = cut_lineage(open_bands.join(sized(cut_lineage(apart)), "band"))
         salt += 1
-        pairs = centred(rooted.where(F.col("n") > ALL_PAIRS), salt)
+        pairs = centred(open_bands.where(F.col("n") > ALL_PAIRS), salt)
         if salt == 1:
-            small = rooted.where(F.col("n") <= ALL_PAIRS)
+            small = open_bands.where(F.col("n") <= ALL_PAIRS)
             other = small.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
             pairs = pairs.unionByName(small.join(other, "band").where("root <> root_b AND node < b").select(F.col("node").alias("a"), "b"))
         more = verified(pairs)
         if not more.head(1):
             break
-        links = links.unionByName(more)
+        a, b = (roots.select(F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
+        joined = more.join(a, "a", "left").join(b, "b", "left")
+        merged = cut_lineage(components(joined.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))))
+        old = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
+        old = old.select("node", F.coalesce("new", "root").alias("root"))
+        roots = cut_lineage(old.unionByName(merged).groupBy("node").agg(F.min("root").alias("root")))
     classes = full.select("id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = cut_lineage(classes)
     first = F.min(F.struct("id", "node"))
