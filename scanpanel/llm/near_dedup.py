@@ -173,7 +173,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     entries = cut_lineage(entries.join(sizes, "band"))
 
     def centred(rows: DataFrame, salt: int) -> DataFrame:
-        first = F.min(F.struct(F.xxhash64("node", F.lit(salt)).alias("order"), "node", "root"))
+        """Each text with the centre of its band: at first one for all bands of a group, later one for each band."""
+        order = F.xxhash64("node", "band", F.lit(salt)) if salt else F.xxhash64("node")
+        first = F.min(F.struct(order.alias("order"), "node", "root"))
         centres = rows.groupBy("band").agg(first.alias("c")).select("band", F.col("c.node").alias("a"), F.col("c.root").alias("root_a"))
         return rows.join(centres, "band").where("root <> root_a").select("a", F.col("node").alias("b"))
 

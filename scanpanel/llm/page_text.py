@@ -83,7 +83,8 @@ def read_page(source: str) -> tuple[list[str], list[int], list[tuple[int, int, i
         tag, _, first, held = stack.pop()
         if held:
             digest = xxh64_intdigest(f"{tag} {held}") - (1 << 63)
-            subtrees.append((digest, first, len(pieces)))
+            if tag not in INLINE:  # a word in bold may well recur
+                subtrees.append((digest, first, len(pieces)))
             stack[-1][3].append(digest)
 
     at = 0
