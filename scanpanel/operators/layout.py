@@ -10,7 +10,7 @@ processed in one job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanpanel.functions.flags import lenient_double, trim_ws
@@ -74,7 +74,11 @@ def assemble_rows(words: DataFrame, cuts: DataFrame) -> DataFrame:
     """One row per printed line below the header with its five cells ('' when empty)."""
     w = words.join(cuts, PAGE, "inner")
     y_mid = (F.col("top") + F.col("bottom")) / 2
-    w = w.filter(y_mid > F.col("header_bottom") + 1).withColumn("line", round_half_even_1(y_mid / 2))
+    return line_cells(w.filter(y_mid > F.col("header_bottom") + 1).withColumn("line", round_half_even_1(y_mid / 2)))
+
+
+def line_cells(w: DataFrame) -> DataFrame:
+    """Words with a line and their page's column boundaries as one row per line with five cells."""
     xm = (F.col("x0") + F.col("x1")) / 2
     cell = (
         F.when(xm < F.col("brand_end"), F.lit("brand"))
@@ -223,10 +227,43 @@ LAB_COLUMNS = [
 ]
 
 
-def extract_lab_table(words: DataFrame, first: int = 10, last: int = 45) -> DataFrame:
-    """The lab table of tested varieties, one row per kept report line (duplicates kept)."""
-    pages = table_pages(words, first, last)
-    cuts = header_cuts(words, pages)
-    rows = salvage_measures(assemble_rows(words, cuts))
+def every_page_cuts(words: DataFrame) -> DataFrame:
+    """Column boundaries of each page from a report's first header page to its last.
+
+    A page without a header continues the table and takes the boundaries of the
+    header page before it.
+    """
+    pages = words.select(*PAGE).distinct()
+    own = header_cuts(words, table_pages(words, 1, 2**31 - 1)).withColumn("_header_page", F.col("page"))
+    names = [c for c in own.columns if c not in PAGE]
+    # A report has a bounded number of pages.
+    before = Window.partitionBy("doc_id").orderBy("page")
+    last_header = F.max("_header_page").over(Window.partitionBy("doc_id"))
+    filled = pages.join(own, PAGE, "left").withColumn("_last", last_header)
+    filled = filled.withColumns({c: F.last(c, ignorenulls=True).over(before) for c in names})
+    filled = filled.filter(F.col("_header_page").isNotNull() & (F.col("page") <= F.col("_last")))
+    top = F.when(F.col("page") == F.col("_header_page"), F.col("header_bottom")).otherwise(F.lit(float("-inf")))
+    return filled.withColumn("header_bottom", top).drop("_header_page", "_last")
+
+
+def printed_rows(words: DataFrame, cuts: DataFrame) -> DataFrame:
+    """One row per printed line with its five cells.
+
+    Words of one line differ a little in height. A new line starts where a word
+    lies lower than the one above it by more than half its own height.
+    """
+    w = words.join(cuts, PAGE, "inner")
+    y_mid = (F.col("top") + F.col("bottom")) / 2
+    w = w.filter(y_mid > F.col("header_bottom") + 1).withColumn("_y", y_mid)
+    down = Window.partitionBy(*PAGE).orderBy("_y", "x0", "text")
+    gap = F.col("_y") - F.lag("_y").over(down)
+    starts = F.coalesce(gap > (F.col("bottom") - F.col("top")) / 2, F.lit(False))
+    w = w.withColumn("_new", starts.cast("int"))
+    return line_cells(w.withColumn("line", F.sum("_new").over(down).cast("double")))
+
+
+def extract_lab_table(words: DataFrame) -> DataFrame:
+    """The lab table of tested varieties of every report, one row per printed variety."""
+    rows = salvage_measures(printed_rows(words, every_page_cuts(words)))
     lab = censored_measures(lab_features(repair_brand(rows)))
     return lab.select(*LAB_COLUMNS)

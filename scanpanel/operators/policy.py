@@ -185,3 +185,17 @@ def elasticity_table(elasticities: DataFrame, value: str = "price_elasticity_pct
     shocked brands, a set bounded by the number of brands.
     """
     return elasticities.groupBy("affected_brand").pivot("shocked_brand").agg(F.first(value)).orderBy("affected_brand")
+
+
+def elasticity_matrix(elasticities: DataFrame) -> DataFrame:
+    """One row per affected brand with lists over all shocked brands, which each row names in order.
+
+    Entries of brands that never meet are null. The lists are as long as there are brands.
+    """
+    brands = elasticities.agg(F.array_sort(F.collect_set("shocked_brand")).alias("shocked_brands"))
+    values = ["price_elasticity_pct", "flavored_semi_delta"]
+    by_brand = elasticities.groupBy("affected_brand").agg(
+        F.map_from_entries(F.collect_list(F.struct("shocked_brand", F.struct(*values)))).alias("_by")
+    )
+    cells = [F.transform("shocked_brands", lambda b, v=v: F.col("_by")[b][v]).alias(v) for v in values]
+    return by_brand.crossJoin(F.broadcast(brands)).select("affected_brand", "shocked_brands", *cells)

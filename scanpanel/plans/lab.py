@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,18 +150,21 @@ def catalog_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.brand_lexicon(lab_table(spark, data_dir))
+def _lexicon(spark: SparkSession, data_dir: str, brands: Sequence[str] | None = None) -> DataFrame:
+    """Match patterns of the given brand names, by default of the repaired brands and the aliases."""
+    if brands is not None:
+        return cat.brand_lexicon(spark.createDataFrame([(b,) for b in brands], "brand string"), aliases=())
+    return cat.brand_lexicon(cut_lineage(_repaired(spark, data_dir)))
 
 
 def brand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand list and whole-word patterns for catalogue matching: lab brands plus aliases."""
-    return _lexicon(spark, data_dir).select("brand", "from_lab", "pattern", "key", "n_chars")
+    return cat.brand_lexicon(lab_table(spark, data_dir)).select("brand", "from_lab", "pattern", "key", "n_chars")
 
 
-def brand_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The longest lexicon brand found as whole words in each catalogue description."""
-    return cat.match_brand(t.read_catalog(spark, data_dir), _lexicon(spark, data_dir))
+def brand_match(spark: SparkSession, data_dir: str, brands: Sequence[str] | None = None) -> DataFrame:
+    """The longest listed brand found as whole words in each catalogue description."""
+    return cat.match_brand(t.read_catalog(spark, data_dir), _lexicon(spark, data_dir, brands))
 
 
 def tnco_level_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,11 +222,11 @@ def catalog_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def branded_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def branded_catalog(spark: SparkSession, data_dir: str, brands: Sequence[str] | None = None) -> DataFrame:
     """First catalogue record per padded UPC with its matched brand."""
     first = first_catalog_record(t.read_catalog(spark, data_dir))
-    brands = cat.match_brand(first, _lexicon(spark, data_dir), id_col="upc")
-    return first.join(brands, "upc", "left")
+    matched = cat.match_brand(first, _lexicon(spark, data_dir, brands), id_col="upc")
+    return first.join(matched, "upc", "left")
 
 
 def pooled_product_keys(df: DataFrame) -> DataFrame:
@@ -243,10 +248,10 @@ def pooled_product_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("prod_id", pid).withColumn("prod_key", F.concat_ws("|", "prod_type", "prod_id"))
 
 
-def product_keys_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_keys_pooled(spark: SparkSession, data_dir: str, brands: Sequence[str] | None = None) -> DataFrame:
     """Pooled product type, id and key of every UPC that occurs in the merged sales."""
     sold = t.read_movement(spark, data_dir).filter(is_valid_sale()).select(pad_upc("upc").alias("upc")).distinct()
-    keyed = pooled_product_keys(branded_catalog(spark, data_dir).join(sold, "upc", "left_semi"))
+    keyed = pooled_product_keys(branded_catalog(spark, data_dir, brands).join(sold, "upc", "left_semi"))
     return keyed.select("upc", "prod_type", "prod_id", "prod_key")
 
 
@@ -265,9 +270,9 @@ def firm_id_column(digits: int = 5):
     )
 
 
-def firm_ids(spark: SparkSession, data_dir: str, digits: int = 5) -> DataFrame:
+def firm_ids(spark: SparkSession, data_dir: str, digits: int = 5, brands: Sequence[str] | None = None) -> DataFrame:
     """Owner id of each UPC: its brand if branded, else a manufacturer prefix, else ``unk``."""
-    return branded_catalog(spark, data_dir).select("upc", firm_id_column(digits).alias("firm_id"))
+    return branded_catalog(spark, data_dir, brands).select("upc", firm_id_column(digits).alias("firm_id"))
 
 
 def brand_nest_columns():
@@ -278,8 +283,8 @@ def brand_nest_columns():
     return key
 
 
-def brand_nest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_nest_keys(spark: SparkSession, data_dir: str, brands: Sequence[str] | None = None) -> DataFrame:
     """Lower-cased brand key and nest (generic or branded) of each UPC."""
-    out = branded_catalog(spark, data_dir).withColumn("brand_key", brand_nest_columns())
+    out = branded_catalog(spark, data_dir, brands).withColumn("brand_key", brand_nest_columns())
     nest = F.when(F.col("brand_key") == "generic", F.lit("generic")).otherwise(F.lit("branded"))
     return out.select("upc", "brand_key", nest.alias("nest"))

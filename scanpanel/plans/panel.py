@@ -756,6 +756,13 @@ def brand_elasticities(
     return policy.brand_elasticities(_policy_panel_rows(spark, data_dir), alpha, beta_f)
 
 
+def elasticity_matrix(
+    spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA, beta_f: float = DEFAULT_BETA_F
+) -> DataFrame:
+    """Brand elasticities as a matrix: a row per affected brand, list entries per shocked brand."""
+    return policy.elasticity_matrix(cut_lineage(brand_elasticities(spark, data_dir, alpha, beta_f)))
+
+
 BRAND_ELASTICITIES_SQL = (
     "WITH "
     + PANEL_SQL_CTE

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanpanel.functions.calendar import retail_month_columns
+from scanpanel.functions.flags import flag0
 from scanpanel.functions.upc import manufacturer_prefix, pad_upc
 from scanpanel.operators.movement import PROMO_CODES, is_valid_sale, normalize_sale
+from scanpanel.operators.merge import first_catalog_record
 from scanpanel.plans.common import pad_upc_sql
 from scanpanel.sources import tables as t
 
@@ -105,3 +107,26 @@ g AS (SELECT upc, count(*) FILTER (WHERE code IN ('B', 'S', 'C')) AS promo_rows,
 SELECT upc, promo_rows, regular_rows, promo_units, regular_units, promo_units / regular_units AS lift
 FROM g WHERE promo_rows > 0 AND regular_rows > 0
 """
+
+
+def sales_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, units and revenue of every movement row per week, by what became of it on its way into the panel."""
+    known = first_catalog_record(t.read_catalog(spark, data_dir))
+    cigarette = (flag0("cigarettes") > 0) | (flag0("generic_hardcoded") > 0)
+    known = known.select("upc", cigarette.alias("cigarette"))
+    rows = t.read_movement(spark, data_dir).withColumn("upc", pad_upc("upc")).join(known, "upc", "left")
+    ok, move, price, qty = (F.col(c) for c in ("ok", "move", "price", "qty"))
+    outcome = (
+        F.when(~ok.eqNullSafe(F.lit(1)), "not_ok")
+        .when(move.isNull() | (move <= 0), "bad_move")
+        .when(price.isNull() | (price <= 0), "bad_price")
+        .when(F.col("cigarette").isNull(), "no_catalogue")
+        .when(~F.col("cigarette"), "not_cigarette")
+        .when(qty.isNull() | (qty < 0), "bad_qty")
+        .otherwise("used")
+    )
+    bundle = F.when(qty.isNull() | (qty == 0), 1.0).otherwise(qty)
+    revenue = F.coalesce(price * move / bundle, F.lit(0.0))
+    return rows.groupBy("week", outcome.alias("outcome")).agg(
+        F.count("*").alias("rows"), F.sum(F.coalesce(move, F.lit(0.0))).alias("units"), F.sum(revenue).alias("revenue")
+    )

@@ -31,7 +31,6 @@ from scanpanel.plans import estimation
 from scanpanel.plans.common import cut_lineage, materialize, run_folder
 from scanpanel.plans.lab import pooled_product_keys
 from scanpanel.plans.panel import (
-    DEFAULT_BETA_F,
     estimation_design,
     invert_all_rows,
     with_product_keys,
@@ -205,8 +204,8 @@ def demand_study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     stage("nested_logit_fit", estimation._names(nested))
 
     coefs = {(r["model"], r["variable"]): r["coef"] for r in logit.collect()}
-    alpha = coefs.get(("2sls", "price"), 0.0)
-    beta_f = coefs.get(("2sls", "flavored"), DEFAULT_BETA_F)
+    alpha = coefs["2sls", "price"]
+    beta_f = coefs.get(("2sls", "flavored"), 0.0)  # absent if the data don't identify it
     rows = with_product_keys(panel.filter(F.col("avg_pack_price").isNotNull() & (F.col("prod_mkt_share") > 0)))
     stage("brand_elasticities", policy.brand_elasticities(rows.withColumn("s", F.col("prod_mkt_share")), alpha, beta_f))
     pol = with_product_keys(invert_all_rows(panel).filter(F.col("avg_pack_price").isNotNull() & (F.col("s") > 0)))

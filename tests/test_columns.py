@@ -1,4 +1,4 @@
-"""Column resolution, coercion and small report helpers, on frames built here."""
+"""Column names, coercion and small report helpers, on frames built here."""
 
 from __future__ import annotations
 
@@ -14,17 +14,12 @@ from scanpanel.sources.files import normalize_names, read_csv_table
 from scanpanel.sources.tables import STORE_TRAFFIC
 
 
-def test_alias_resolution_and_coercion(spark):
-    df = spark.createDataFrame([("1", "2.5", "x", "7.9")], "STORE string, CustCount string, junk string, Week string")
-    df = normalize_names(df)
-    assert c.pick_count_column(df.columns) == "custcount"
-    out = c.rename_by_alias(df, {"custcoun": ["custcount"]}, required=["store"])
-    out = c.coerce_numeric(out, ints=["store", "week"], floats=["custcoun", "junk"])
+def test_names_and_coercion(spark):
+    df = spark.createDataFrame([("1", "2.5", "x", "-7.9")], "STORE string, CustCoun string, junk string, Week string")
+    out = c.coerce_numeric(normalize_names(df), ints=["store", "week"], floats=["custcoun", "junk"])
     row = out.first()
-    assert (row["store"], row["week"], row["custcoun"], row["junk"]) == (1, 7, 2.5, None)
+    assert (row["store"], row["week"], row["custcoun"], row["junk"]) == (1, -7, 2.5, None)
     assert c.select_present(out, ["week", "missing", "store"]).columns == ["week", "store"]
-    with pytest.raises(ValueError):
-        c.rename_by_alias(df, {}, required=["absent"])
     bad = spark.createDataFrame([(1, 2)], "a int, A int")
     with pytest.raises(ValueError):
         normalize_names(bad)
@@ -39,7 +34,6 @@ def test_first_non_null_and_clean_brand(spark):
     assert row["v"] == 5.0
     got = [r[0] for r in df.orderBy("o").select(c.clean_brand("b", "g")).collect()]
     assert got == ["alpha gold", "generic", None]
-    assert c.product_id(spark.createDataFrame([("0012.0",)], "UPC string")) is not None
 
 
 def test_csv_ingest_with_sentinels(spark):

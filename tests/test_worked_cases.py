@@ -243,3 +243,19 @@ def test_strict_merge_refuses_repeated_keys(spark):
     assert merge_sales(movement, catalog, traffic, demo).count() == 1
     with pytest.raises(ValueError):
         merge_sales(movement, catalog, traffic, demo, strict=True)
+
+
+def test_lab_table_has_a_row_for_every_printed_variety(spark, sf_mid):
+    """Varieties are counted independently: lines of table pages that end in three measures."""
+    import re
+
+    words = spark.read.parquet(f"{sf_mid}/report_words.parquet").toPandas()
+    printed = 0
+    for _, page in words[words["page"] >= 10].groupby(["doc_id", "page"]):
+        page = page.sort_values("top")
+        for _, line in page.groupby((page["top"].diff() > 4).cumsum()):
+            ends = line.sort_values("x0")["text"].tolist()[-3:]
+            printed += len(line) >= 4 and all(re.fullmatch(r"<?\d*\.?\d+|NA", t) for t in ends)
+    lab = layout.extract_lab_table(spark.read.parquet(f"{sf_mid}/report_words.parquet")).toPandas()
+    assert len(lab) == printed > 100
+    assert (lab["brand"] != "").all() and not (lab["tar_value"] >= 60).any()
