@@ -23,6 +23,7 @@ from scanpanel.plans.common import cut_lineage, materialize, run_folder
 SHINGLE = 5
 BANDS, ROWS = 16, 4
 DRAWS = BANDS * ROWS
+RARITY = 0.25
 FREQUENCY_BITS = 17  # words are counted in this many hash buckets
 ROW = "_row"
 ALL_PAIRS = 16  # texts of one band that are all compared with each other
@@ -44,16 +45,16 @@ def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def inverse_frequency(texts: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each word bucket, from 1 (in every text) to 2 (in one).
+    """Inverse document frequency of each word bucket, from 1 (in every text) to 1 + RARITY (in one).
 
     The narrow range keeps an edit from outweighing what thousands of near
-    copies share.
+    copies share, so that the similarity stays close to that of plain sets.
     """
     counted = texts.select("text").mapInArrow(count_documents, "bucket long, n long")
     rows = counted.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     total = max(texts.count(), 2)
-    out = np.full(1 << FREQUENCY_BITS, 2.0, np.float32)
-    out[rows["bucket"]] = 2 - np.log(np.maximum(rows["n"], 1)) / math.log(total)
+    out = np.full(1 << FREQUENCY_BITS, 1 + RARITY, np.float32)
+    out[rows["bucket"]] = 1 + RARITY * (1 - np.log(np.maximum(rows["n"], 1)) / math.log(total))
     return out
 
 
@@ -171,10 +172,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     entries = owners.select("node", F.explode("bands").alias("band"))
     sizes = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     entries = cut_lineage(entries.join(sizes, "band"))
+    common = cut_lineage(entries.groupBy("node").agg(F.sum("n").alias("common")))
+    entries = cut_lineage(entries.join(sized(common), "node"))
 
     def centred(rows: DataFrame, salt: int) -> DataFrame:
-        """Each text with the centre of its band: at first one for all bands of a group, later one for each band."""
-        order = F.xxhash64("node", "band", F.lit(salt)) if salt else F.xxhash64("node")
+        """Each text with the centre of its band: at first the text whose bands are shared most, later any.
+
+        Edited copies are nearer to the original than to each other, and the original shares most bands.
+        """
+        order = F.xxhash64("node", "band", F.lit(salt)) if salt else -F.col("common")
         first = F.min(F.struct(order.alias("order"), "node", "root"))
         centres = rows.groupBy("band").agg(first.alias("c")).select("band", F.col("c.node").alias("a"), F.col("c.root").alias("root_a"))
         return rows.join(centres, "band").where("root <> root_a").select("a", F.col("node").alias("b"))
@@ -191,7 +197,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     while True:
         # Only bands whose texts are still in different classes go on.
         after = merged.select(F.col("node").alias("root"), F.col("root").alias("new"))
-        open_bands = open_bands.join(sized(after), "root", "left").select("band", "n", "node", F.coalesce("new", "root").alias("root"))
+        open_bands = open_bands.join(sized(after), "root", "left").select("band", "n", "common", "node", F.coalesce("new", "root").alias("root"))
         apart = open_bands.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
         open_bands = cut_lineage(open_bands.join(sized(cut_lineage(apart)), "band"))
         salt += 1
