@@ -197,5 +197,6 @@ def elasticity_matrix(elasticities: DataFrame) -> DataFrame:
     by_brand = elasticities.groupBy("affected_brand").agg(
         F.map_from_entries(F.collect_list(F.struct("shocked_brand", F.struct(*values)))).alias("_by")
     )
-    cells = [F.transform("shocked_brands", lambda b, v=v: F.col("_by")[b][v]).alias(v) for v in values]
+    met = F.transform("shocked_brands", lambda b: F.try_element_at("_by", b))
+    cells = [met[v].alias(v) for v in values]
     return by_brand.crossJoin(F.broadcast(brands)).select("affected_brand", "shocked_brands", *cells)
