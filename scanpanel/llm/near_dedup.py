@@ -27,6 +27,8 @@ RARITY = 0.25
 FREQUENCY_BITS = 17  # words are counted in this many hash buckets
 ROW = "_row"
 ALL_PAIRS = 16  # texts of one band that are all compared with each other
+CENTRES = 4  # centres of a larger part of a band
+NEXT_BANDS = (1, 3, 5, 7)  # distances to the other bands by which a large band is split
 # For each draw, the order in which it borrows from others when no shingle falls to it.
 BORROW = np.stack([np.random.default_rng(7 + k).permutation(DRAWS) for k in range(DRAWS)], axis=1)
 
@@ -151,9 +153,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Texts whose weighted Jaccard similarity over five-word TF-IDF shingles is at
     least ``similarity`` are linked, and linked texts form a class. Equal texts
     are compared once. In each band all texts are first compared with one
-    centre; texts still apart are then compared with each other, or in a band of
-    more than ``ALL_PAIRS`` texts with a new centre each time until no link is
-    found. So work stays in proportion to the rows, however large a group is.
+    centre. Texts still apart are then compared with each other. A band of more
+    than ``ALL_PAIRS`` texts is first split by texts that share a second band
+    too; parts still as large are compared with a few centres. So work stays in
+    proportion to the rows, however large a group is.
 
     Returns the id, text_hash, class_id (smallest id of the class, null before
     all others), class_size (rows) and is_first, true for the row with that id
@@ -175,46 +178,38 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     common = cut_lineage(entries.groupBy("node").agg(F.sum("n").alias("common")))
     entries = cut_lineage(entries.join(sized(common), "node"))
 
-    def centred(rows: DataFrame, salt: int) -> DataFrame:
-        """Each text with the centre of its band: at first the text whose bands are shared most, later any.
-
-        Edited copies are nearer to the original than to each other, and the original shares most bands.
-        """
-        order = F.xxhash64("node", "band", F.lit(salt)) if salt else -F.col("common")
+    def centred(rows: DataFrame, order: Column, part: Column) -> DataFrame:
+        """Each text with the first text of each part of its band, unless they are in one class."""
         first = F.min(F.struct(order.alias("order"), "node", "root"))
-        centres = rows.groupBy("band").agg(first.alias("c")).select("band", F.col("c.node").alias("a"), F.col("c.root").alias("root_a"))
+        centres = rows.groupBy("band", part.alias("part")).agg(first.alias("c"))
+        centres = centres.select("band", F.col("c.node").alias("a"), F.col("c.root").alias("root_a"))
         return rows.join(centres, "band").where("root <> root_a").select("a", F.col("node").alias("b"))
 
+    def apart(rows: DataFrame) -> DataFrame:
+        """The rows of bands whose texts are in different classes, with the number of texts."""
+        groups = rows.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+        return cut_lineage(rows.join(groups.where("low < high").select("band", "n"), "band"))
+
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = cut_lineage(pairs.distinct())
+        pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         both = with_texts(pairs, texts, owners).select("a", "b", "text_a", "text_b")
         return cut_lineage(both.mapInArrow(compare_texts(frequency), "a long, b long, similarity double").where(F.col("similarity") >= similarity))
 
-    links = verified(centred(entries.withColumn("root", F.col("node")), 0))
+    # Edited copies are nearer to the original than to each other, and the original shares most bands.
+    links = verified(centred(entries.withColumn("root", F.col("node")), -F.col("common"), F.lit(0)))
     roots = cut_lineage(components(links))
-    open_bands = entries.withColumn("root", F.col("node"))
-    merged, salt = roots, 0
-    while True:
-        # Only bands whose texts are still in different classes go on.
-        after = merged.select(F.col("node").alias("root"), F.col("root").alias("new"))
-        open_bands = open_bands.join(sized(after), "root", "left").select("band", "n", "common", "node", F.coalesce("new", "root").alias("root"))
-        apart = open_bands.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-        open_bands = cut_lineage(open_bands.join(sized(cut_lineage(apart)), "band"))
-        salt += 1
-        pairs = centred(open_bands.where(F.col("n") > ALL_PAIRS), salt)
-        if salt == 1:
-            small = open_bands.where(F.col("n") <= ALL_PAIRS)
-            other = small.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-            pairs = pairs.unionByName(small.join(other, "band").where("root <> root_b AND node < b").select(F.col("node").alias("a"), "b"))
-        more = verified(pairs)
-        if not more.head(1):
-            break
-        a, b = (roots.select(F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
-        joined = more.join(a, "a", "left").join(b, "b", "left")
-        merged = cut_lineage(components(joined.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))))
-        old = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
-        old = old.select("node", F.coalesce("new", "root").alias("root"))
-        roots = cut_lineage(old.unionByName(merged).groupBy("node").agg(F.min("root").alias("root")))
+    rooted = entries.select("node", "band").join(sized(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = apart(rooted)
+    place = F.array_position("bands", F.col("band")) - 1
+    parts = [F.xxhash64("band", F.get("bands", (place + k) % BANDS)) for k in NEXT_BANDS]
+    large = rooted.where(F.col("n") > ALL_PAIRS).drop("n").join(owners.select("node", "bands"), "node")
+    large = apart(large.select("node", "root", F.explode(F.array(*parts)).alias("band")))
+    few = rooted.unionByName(large).where(F.col("n") <= ALL_PAIRS)
+    other = few.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
+    pairs = few.join(other, "band").where("root <> root_b AND node < b").select(F.col("node").alias("a"), "b")
+    order = F.xxhash64("node", "band")
+    pairs = pairs.unionByName(centred(large.where(F.col("n") > ALL_PAIRS), order, F.pmod(order, F.lit(CENTRES))))
+    roots = cut_lineage(components(links.unionByName(verified(pairs))))
     classes = full.select("id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = cut_lineage(classes)
     first = F.min(F.struct("id", "node"))
