@@ -1,13 +1,10 @@
 """Catalogue enrichment: text features, brand matching and lab measure lookup.
 
-Brand matching is a theta join (a brand matches when its normalised words
-occur in the description as whole words, with optional white space between
-them).  It runs as an equi-join: a match must start at the first character
-of a word of the description, so descriptions are exploded into the distinct
-first characters of their words and joined to brands on the first character
-of their space-free key; the regular expression only verifies those
-candidates.  This is exact, needs no cross join, and lets adaptive execution
-broadcast the brand list only when its measured size is small.
+A brand matches when its normalised words occur in the description as whole
+words, with optional white space between them.  Such a match covers whole
+tokens, so every run of consecutive tokens, written without spaces, is joined
+to the brands' space-free keys; the regular expression verifies the few rows
+that meet.
 """
 
 from __future__ import annotations
@@ -60,25 +57,29 @@ def brand_lexicon(lab: DataFrame, aliases: Iterable[str] = BRAND_ALIASES) -> Dat
     return out.filter(F.col("key") != "")
 
 
+def tokens(norm_text: str | F.Column) -> F.Column:
+    """Runs of word characters and runs of ``&`` of a normalised text, in order."""
+    return F.regexp_extract_all(norm_text, F.lit(r"(?U)(\w+|&+)"), F.lit(1))
+
+
 def match_brand(catalog: DataFrame, lexicon: DataFrame, text: str = "descrip", id_col: str = "row_no") -> DataFrame:
     """The longest matching lexicon brand of each catalogue row (null when none).
 
     Ties: brands from the lab first, then alphabetical order.
     """
-    desc = catalog.select(id_col, normalize_text(text).alias("_t"))
-    starts = desc.select(
-        id_col,
-        "_t",
-        F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.filter(F.split("_t", r"(?U)[^\w]+"), lambda w: w != ""), lambda w: F.substring(w, 1, 1)
-                )
-            )
-        ).alias("_c"),
+    desc = catalog.select(id_col, normalize_text(text).alias("_t")).withColumn("_w", tokens("_t"))
+    longest = lexicon.agg(F.max(F.size(tokens(normalize_text("brand"))))).first()[0] or 0
+    runs = F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), F.size("_w")),
+            lambda i: F.transform(
+                F.sequence(F.lit(1), F.least(F.lit(max(longest, 1)), F.size("_w") - i + 1)),
+                lambda n: F.array_join(F.slice("_w", i, n), ""),
+            ),
+        )
     )
-    lex = lexicon.withColumn("_c", F.substring("key", 1, 1))
-    cand = starts.join(lex, "_c", "inner")
+    keyed = desc.filter(F.size("_w") > 0).select(id_col, "_t", F.explode(F.array_distinct(runs)).alias("key"))
+    cand = keyed.join(lexicon, "key", "inner")
     cand = cand.filter(F.expr("_t rlike pattern"))
     best = cand.groupBy(id_col).agg(
         F.min_by("brand", F.struct(-F.col("n_chars"), -F.col("from_lab"), F.col("brand"))).alias("brand")

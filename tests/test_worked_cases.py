@@ -127,6 +127,15 @@ def test_brand_match_longest_whole_words(spark):
     assert got == {1: "Alpha Gold", 2: "Alpha", 3: None, 4: None, 5: "Alpha Gold"}
 
 
+def test_brand_match_with_ampersands(spark):
+    lex = cat.brand_lexicon(spark.createDataFrame([("& Co",), ("B&H",)], "brand string"), aliases=())
+    catalog = spark.createDataFrame(
+        [(1, "MILL& CO KING"), (2, "MILL & CO"), (3, "b&h 100"), (4, "B & H"), (5, ""), (6, "AB&H")], "row_no long, descrip string"
+    )
+    got = dict(_rows(cat.match_brand(catalog, lex), "row_no", "brand"))
+    assert got == {1: "& Co", 2: None, 3: "B&H", 4: None, 5: None, 6: None}
+
+
 def test_fallback_levels(spark):
     lab = spark.createDataFrame(
         [("Alpha", "King", 1, 0, 10.0), ("Alpha", "King", 0, 1, 14.0), ("Alpha", "100", 1, 0, 18.0)],
