@@ -129,9 +129,11 @@ def test_row_assembly_matches_brute_force(spark):
                 assert getattr(r, k) == " ".join(t for _, t in sorted(cells[k])), (folder, r)
 
 
-@pytest.fixture(scope="module")
-def planted_products(spark):
-    """Markets drawn from a random-price-coefficient logit with known parameters (made up for the test)."""
+def planted(spark, noise=0.3, unit=1.0):
+    """Markets drawn from a random-price-coefficient logit with known parameters (made up for the test).
+
+    Prices are given in units of ``unit``, so that the spread is 0.6 and the mean -1 times ``unit``.
+    """
     rng = np.random.default_rng(11)
     markets, per = 250, 8
     sigma, alpha, beta_x, const = 0.6, -1.0, 0.5, -1.0
@@ -140,7 +142,7 @@ def planted_products(spark):
     rows = []
     for m in range(markets):
         cost = rng.uniform(0.5, 1.5, per)
-        xi = rng.normal(scale=0.3, size=per)
+        xi = rng.normal(scale=noise, size=per)
         xch = rng.integers(0, 2, per).astype(float)
         price = 1.0 + cost + 0.3 * xi + rng.normal(scale=0.1, size=per)
         delta = const + alpha * price + beta_x * xch + xi
@@ -148,13 +150,18 @@ def planted_products(spark):
         e = np.exp(u)
         s = (e / (1 + e.sum(axis=0))) @ weights
         for j in range(per):
-            rows.append((f"m{m}", f"p{j}", float(s[j]), float(price[j]), float(xch[j]), float(cost[j]), 1.0))
+            rows.append((f"m{m}", f"p{j}", float(s[j]), float(price[j] / unit), float(xch[j]), float(cost[j]), 1.0))
     pdf = pd.DataFrame(rows, columns=["market_ids", "product_ids", "shares", "prices", "x", "cost", "const"])
     pdf["cost2"] = pdf["cost"] ** 2
     pdf["xcost"] = pdf["x"] * pdf["cost"]
     return spark.createDataFrame(pdf)
 
 
+@pytest.fixture(scope="module")
+def planted_products(spark):
+    return planted(spark)
+
+
 def test_inversion_reproduces_shares(spark, planted_products):
     inv = invert_shares(planted_products, [0.6], extra_cols=["prices"]).toPandas()
     assert inv["converged"].all()
@@ -171,11 +178,23 @@ def test_gmm_recovers_planted_sigma(planted_products):
     problem = MixedLogitProblem(
         planted_products, ["const", "prices", "x"], ["prices"], ["const", "x", "cost", "cost2", "xcost"]
     )
-    res = problem.solve([0.3], upper=1.5, points=7, rounds=4)
+    res = problem.solve([0.3])
+    assert res.converged
     assert abs(res.sigma[0] - 0.6) < 0.2
     assert abs(res.beta[1] + 1.0) < 0.4
 
 
+@pytest.mark.parametrize("unit", [1.0, 5.0])
+def test_gmm_recovers_spread_of_any_size(spark, unit):
+    rows = planted(spark, noise=0.02, unit=unit).checkpoint()
+    problem = MixedLogitProblem(rows, ["const", "prices", "x"], ["prices"], ["const", "x", "cost", "cost2", "xcost"], n_nodes=9)
+    res = problem.solve([0.3])
+    assert res.converged
+    assert abs(res.sigma[0] / unit - 0.6) < 0.03
+    assert abs(res.beta[1] / unit + 1.0) < 0.06
+    assert 0 < res.sigma_se[0] / unit < 0.03
+
+
 def test_shea_partial_r2_matches_numpy(spark):
     from scanpanel.models.linear import shea_partial_r2
 
