@@ -27,7 +27,8 @@ RARITY = 0.25
 FREQUENCY_BITS = 17  # words are counted in this many hash buckets
 ROW = "_row"
 ALL_PAIRS = 16  # texts of one band that are all compared with each other
-CENTRES = 4  # centres of a larger part of a band
+CENTRES = 4  # first centres of a larger part of a band
+BLOCKS = 16  # parts in which a larger band is compared with the texts outside its main class
 NEXT_BANDS = (1, 3, 5, 7)  # distances to the other bands by which a large band is split
 # For each draw, the order in which it borrows from others when no shingle falls to it.
 BORROW = np.stack([np.random.default_rng(7 + k).permutation(DRAWS) for k in range(DRAWS)], axis=1)
@@ -155,8 +156,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are compared once. In each band all texts are first compared with one
     centre. Texts still apart are then compared with each other. A band of more
     than ``ALL_PAIRS`` texts is first split by texts that share a second band
-    too; parts still as large are compared with a few centres. So work stays in
-    proportion to the rows, however large a group is.
+    too; parts still as large are compared with a few centres. Last, each text
+    outside the largest class of a large band is compared with all texts of the
+    band that are in other classes. So any two texts that share a band end in one
+    class or have been compared.
 
     Returns the id, text_hash, class_id (smallest id of the class, null before
     all others), class_size (rows) and is_first, true for the row with that id
@@ -209,7 +212,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = few.join(other, "band").where("root <> root_b AND node < b").select(F.col("node").alias("a"), "b")
     order = F.xxhash64("node", "band")
     pairs = pairs.unionByName(centred(large.where(F.col("n") > ALL_PAIRS), order, F.pmod(order, F.lit(CENTRES))))
-    roots = cut_lineage(components(links.unionByName(verified(pairs))))
+    links = links.unionByName(verified(pairs))
+    roots = cut_lineage(components(links))
+    large = rooted.where(F.col("n") > ALL_PAIRS).select("node", "band").join(sized(roots), "node", "left")
+    large = apart(large.withColumn("root", F.coalesce("root", "node"))).drop("n")
+    if large.head(1):
+        main = large.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block")
+        outside = large.join(main, "band").where("root <> main").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"), every_block)
+        whole = large.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(BLOCKS)).cast("int"))
+        pairs = whole.join(outside, ["band", "block"]).where("root <> root_a").select("a", F.col("node").alias("b"))
+        roots = cut_lineage(components(links.unionByName(verified(pairs))))
     classes = full.select("id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = cut_lineage(classes)
     first = F.min(F.struct("id", "node"))
