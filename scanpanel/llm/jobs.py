@@ -5,10 +5,14 @@ Each job takes a session and the folder and returns one table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanpanel.llm import credentials
 from scanpanel.llm.decontaminate import benchmark_overlap
+from scanpanel.llm.filter_audit import filter_audit
 from scanpanel.llm.mixing import mixing_rates
 from scanpanel.llm.near_dedup import near_duplicates
 from scanpanel.llm.page_text import main_text
@@ -18,6 +22,7 @@ from scanpanel.llm.quality import fit_quality, quality
 from scanpanel.llm.toxicity import fit_toxicity, toxicity
 from scanpanel.llm.url_trust import judge_pages
 from scanpanel.llm.vector_search import top_k
+from scanpanel.llm.word_runs import strongest_run, word_runs
 
 ADDRESS_RULES = (
     ("allow", "com", "/"),
@@ -36,6 +41,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+AUDIT_BATCHES = 4  # micro-batches over all files
+TEXTS_PER_SHARD = 1000
+
+
 def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Text and domain (language and quality) of each labelled document."""
     known = labels.where("quality IN (0, 1)").select("doc_id", F.when(F.col("quality") == 1, "good").otherwise("poor").alias("quality"))
@@ -109,3 +118,33 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of documents that recur in other documents."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def word_run_report(documents: DataFrame) -> DataFrame:
+    """Runs of repeating words in each document: their number, the strongest one, and digests of all and of the rest of the text."""
+    found = word_runs(documents).withColumn("best", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts and digest of fixed formats, and all spans."""
+    found = credentials.find_credentials(table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(credentials.KINDS)]
+    base = credentials.spans_text(F.col("base"), F.array().cast(credentials.FOUNDS))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), credentials.spans_text(F.col("base"), F.col("named")).alias("spans"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    files = math.ceil(len(documents.inputFiles()) / AUDIT_BATCHES)
+    stream = spark.readStream.schema(documents.schema).option("maxFilesPerTrigger", max(files, 1)).parquet(f"{folder}/documents*.parquet")
+    return filter_audit(stream, labels, n_shards=documents.count() // TEXTS_PER_SHARD + 1)
