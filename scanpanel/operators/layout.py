@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanpanel.functions.flags import lenient_double, trim_ws
-from scanpanel.functions.numeric import round_half_even_1
 from scanpanel.functions.text import (
     HEADER_LINE,
     MEASURE_TOKEN,
@@ -26,6 +25,7 @@ from scanpanel.functions.text import (
 
 PAGE = ["doc_id", "page"]
 LINE = ["doc_id", "page", "line"]
+LINE_GAP = 4.0  # points
 HEADER_LABELS = ("brand", "name", "description", "tar", "nic", "co")
 
 
@@ -71,10 +71,16 @@ def header_cuts(words: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def assemble_rows(words: DataFrame, cuts: DataFrame) -> DataFrame:
-    """One row per printed line below the header with its five cells ('' when empty)."""
-    w = words.join(cuts, PAGE, "inner")
-    y_mid = (F.col("top") + F.col("bottom")) / 2
-    return line_cells(w.filter(y_mid > F.col("header_bottom") + 1).withColumn("line", round_half_even_1(y_mid / 2)))
+    """One row per printed line below the header with its five cells ('' when empty).
+
+    Words of one line differ a little in height. Going down a page, a new line
+    starts where a word lies more than ``LINE_GAP`` below the one before.
+    """
+    w = words.join(cuts, PAGE, "inner").withColumn("_y", (F.col("top") + F.col("bottom")) / 2)
+    down = Window.partitionBy(*PAGE).orderBy("_y")  # a page holds a bounded number of words
+    w = w.filter(F.col("_y") > F.col("header_bottom") + 1).withColumn("_gap", F.col("_y") - F.lag("_y").over(down))
+    starts = F.coalesce(F.col("_gap") > LINE_GAP, F.lit(True)).cast("double")
+    return line_cells(w.withColumn("line", F.sum(starts).over(down)))
 
 
 def line_cells(w: DataFrame) -> DataFrame:
@@ -246,24 +252,8 @@ def every_page_cuts(words: DataFrame) -> DataFrame:
     return filled.withColumn("header_bottom", top).drop("_header_page", "_last")
 
 
-def printed_rows(words: DataFrame, cuts: DataFrame) -> DataFrame:
-    """One row per printed line with its five cells.
-
-    Words of one line differ a little in height. A new line starts where a word
-    lies lower than the one above it by more than half its own height.
-    """
-    w = words.join(cuts, PAGE, "inner")
-    y_mid = (F.col("top") + F.col("bottom")) / 2
-    w = w.filter(y_mid > F.col("header_bottom") + 1).withColumn("_y", y_mid)
-    down = Window.partitionBy(*PAGE).orderBy("_y", "x0", "text")
-    gap = F.col("_y") - F.lag("_y").over(down)
-    starts = F.coalesce(gap > (F.col("bottom") - F.col("top")) / 2, F.lit(False))
-    w = w.withColumn("_new", starts.cast("int"))
-    return line_cells(w.withColumn("line", F.sum("_new").over(down).cast("double")))
-
-
 def extract_lab_table(words: DataFrame) -> DataFrame:
     """The lab table of tested varieties of every report, one row per printed variety."""
-    rows = salvage_measures(printed_rows(words, every_page_cuts(words)))
+    rows = salvage_measures(assemble_rows(words, every_page_cuts(words)))
     lab = censored_measures(lab_features(repair_brand(rows)))
     return lab.select(*LAB_COLUMNS)

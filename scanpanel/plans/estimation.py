@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanpanel.functions.flags import finite
+from scanpanel.models.effects import absorb_effects
 from scanpanel.models.linear import (
     chi2_sf,
     complete_rows,
@@ -28,6 +29,7 @@ from scanpanel.models.linear import (
 from scanpanel.operators.dedupe import keep_first
 from scanpanel.operators.instruments import demean, hausman_by_brand, nest_sums, rival_sums
 from scanpanel.operators.merge import first_catalog_record
+from scanpanel.operators.panel import MARKET
 from scanpanel.operators.shares import within_nest_share
 from scanpanel.functions.upc import strip_zeros
 from scanpanel.operators import catalog as cat
@@ -53,6 +55,9 @@ MODEL_FLAGS = ["dlx", "supslim", "slim", "value", "premium", "flavored", "carton
 MODEL_MEASURES = ["tar_mean", "nic_mean", "co_mean"]
 
 
+NO_VARIATION = 1e-16  # of a column's squares, left by rounding where effects explain it fully
+
+
 def _one_row(spark: SparkSession, rec: dict, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([rec], schema=schema)
 
@@ -78,6 +83,30 @@ def tsls_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.table(spark)
 
 
+def product_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price coefficient with market and product effects both absorbed, so that no product characteristics are needed.
+
+    Without any variation of price beyond the effects the coefficient is null.
+    """
+    return fit_with_product_effects(estimation_rows(spark, data_dir).select(*KEYS, "log_s", "price"))
+
+
+def fit_with_product_effects(rows: DataFrame) -> DataFrame:
+    """OLS of log_s on price within markets and products, store-clustered errors."""
+    rest = cut_lineage(absorb_effects(cut_lineage(rows), ["log_s", "price"], MARKET, "prod_id"))
+    counts = rest.agg(
+        F.count_distinct(*MARKET).alias("n_markets"),
+        F.count_distinct("prod_id").alias("n_products"),
+        (F.sum(F.col("price_rest") ** 2) > NO_VARIATION * F.sum(F.col("price") ** 2)).alias("varies"),
+    ).first()
+    fit = fit_ols(rest, "log_s_rest", ["price_rest"])
+    fit.variables = ["price"]
+    table = fit.table(rest.sparkSession)
+    if not counts["varies"]:
+        table = table.withColumns({c: F.lit(None).cast("double") for c in ("coef", "std_err", "z_stat", "p_value", "ci_low", "ci_high")})
+    return table.withColumns({c: F.lit(counts[c]).cast("long") for c in ("n_markets", "n_products")})
+
+
 FIRST_STAGE_SCHEMA = T.StructType(
     [
         T.StructField("pi", T.DoubleType()),

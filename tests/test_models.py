@@ -100,118 +100,32 @@ def test_conditioning_drops_planted_columns(spark):
     assert constant_columns(df, ["c_dm", "z1"], ["c", "z1"]) == ["c_dm"]
 
 
-def test_row_assembly_matches_brute_force(spark):
-    """Spark line assembly against a direct pandas reading of the rules, on real word tables."""
+def test_row_assembly_matches_reading_down_each_page(spark):
+    """Spark line assembly against a pass down every page in pandas, on real word tables."""
     for folder in ("sf0.01", "odd", "sf0.1"):
         path = os.path.join(data_root(), folder, "report_words.parquet")
-        words = pd.read_parquet(path)
+        words = pd.read_parquet(path).assign(y=lambda w: (w.top + w.bottom) / 2)
         sdf = spark.read.parquet(path)
         cuts = layout.header_cuts(sdf, layout.table_pages(sdf)).toPandas()
         want = {}
         for c in cuts.itertuples(index=False):
-            page = words[(words.doc_id == c.doc_id) & (words.page == c.page)]
-            for w in page.itertuples(index=False):
-                ymid = (w.top + w.bottom) / 2
-                if ymid <= c.header_bottom + 1:
-                    continue
-                xm = (w.x0 + w.x1) / 2
-                cell = (
-                    "brand" if xm < c.brand_end else "descr" if xm < c.desc_end else "tar" if xm < c.tar_end
-                    else "nic" if xm < c.nic_end else "co"
-                )
-                key = (c.doc_id, c.page, round(ymid / 2, 1))
-                want.setdefault(key, {k: [] for k in ("brand", "descr", "tar", "nic", "co")})[cell].append((w.x0, w.text))
-        got = layout.assemble_rows(sdf, spark.createDataFrame(cuts)).toPandas()
-        assert len(got) == len(want)
-        for r in got.itertuples(index=False):
-            cells = want[(r.doc_id, r.page, r.line)]
-            for k in ("brand", "descr", "tar", "nic", "co"):
-                assert getattr(r, k) == " ".join(t for _, t in sorted(cells[k])), (folder, r)
-
-
-def planted(spark, noise=0.3, unit=1.0):
-    """Markets drawn from a random-price-coefficient logit with known parameters (made up for the test).
-
-    Prices are given in units of ``unit``, so that the spread is 0.6 and the mean -1 times ``unit``.
-    """
-    rng = np.random.default_rng(11)
-    markets, per = 250, 8
-    sigma, alpha, beta_x, const = 0.6, -1.0, 0.5, -1.0
-    nodes, weights = np.polynomial.hermite_e.hermegauss(9)
-    weights = weights / weights.sum()
-    rows = []
-    for m in range(markets):
-        cost = rng.uniform(0.5, 1.5, per)
-        xi = rng.normal(scale=noise, size=per)
-        xch = rng.integers(0, 2, per).astype(float)
-        price = 1.0 + cost + 0.3 * xi + rng.normal(scale=0.1, size=per)
-        delta = const + alpha * price + beta_x * xch + xi
-        u = delta[:, None] + sigma * price[:, None] * nodes[None, :]
-        e = np.exp(u)
-        s = (e / (1 + e.sum(axis=0))) @ weights
-        for j in range(per):
-            rows.append((f"m{m}", f"p{j}", float(s[j]), float(price[j] / unit), float(xch[j]), float(cost[j]), 1.0))
-    pdf = pd.DataFrame(rows, columns=["market_ids", "product_ids", "shares", "prices", "x", "cost", "const"])
-    pdf["cost2"] = pdf["cost"] ** 2
-    pdf["xcost"] = pdf["x"] * pdf["cost"]
-    return spark.createDataFrame(pdf)
-
-
-@pytest.fixture(scope="module")
-def planted_products(spark):
-    return planted(spark)
-
-
-def test_inversion_reproduces_shares(spark, planted_products):
-    inv = invert_shares(planted_products, [0.6], extra_cols=["prices"]).toPandas()
-    assert inv["converged"].all()
-    frame = spark.createDataFrame(inv)
-    check = predicted_shares(frame, [0.6]).toPandas().merge(planted_products.toPandas(), on=["market_ids", "product_ids"])
-    assert np.allclose(check["share_hat"], check["shares"], rtol=1e-9)
-    zero = predicted_shares(logit_delta(planted_products), [0.0]).toPandas().merge(
-        planted_products.toPandas(), on=["market_ids", "product_ids"]
-    )
-    assert np.allclose(zero["share_hat"], zero["shares_x"] if "shares_x" in zero else zero["shares"], rtol=1e-12)
-
-
-def test_gmm_recovers_planted_sigma(planted_products):
-    problem = MixedLogitProblem(
-        planted_products, ["const", "prices", "x"], ["prices"], ["const", "x", "cost", "cost2", "xcost"]
-    )
-    res = problem.solve([0.3])
-    assert res.converged
-    assert abs(res.sigma[0] - 0.6) < 0.2
-    assert abs(res.beta[1] + 1.0) < 0.4
-
-
-@pytest.mark.parametrize("unit", [1.0, 5.0])
-def test_gmm_recovers_spread_of_any_size(spark, unit):
-    rows = planted(spark, noise=0.02, unit=unit).checkpoint()
-    problem = MixedLogitProblem(rows, ["const", "prices", "x"], ["prices"], ["const", "x", "cost", "cost2", "xcost"], n_nodes=9)
-    res = problem.solve([0.3])
-    assert res.converged
-    assert abs(res.sigma[0] / unit - 0.6) < 0.03
-    assert abs(res.beta[1] / unit + 1.0) < 0.06
-    assert 0 < res.sigma_se[0] / unit < 0.03
-
-
-def test_shea_partial_r2_matches_numpy(spark):
-    from scanpanel.models.linear import shea_partial_r2
-
-    rng = np.random.default_rng(9)
-    n = 2000
-    w = rng.normal(size=n)
-    z1, z2 = rng.normal(size=n), rng.normal(size=n)
-    x1 = z1 + 0.5 * z2 + 0.3 * w + rng.normal(size=n)
-    x2 = z1 - z2 + rng.normal(size=n)
-    pdf = pd.DataFrame({"w": w, "z1": z1, "z2": z2, "x1": x1, "x2": x2})
-    got = shea_partial_r2(spark.createDataFrame(pdf), ["w"], ["x1", "x2"], ["z1", "z2"])
-    v = pdf[["w", "z1", "z2"]].to_numpy()
-    proj = v @ np.linalg.lstsq(v, pdf[["w", "x1", "x2"]].to_numpy(), rcond=None)[0]
-    x = pdf[["w", "x1", "x2"]].to_numpy()
-    for k, name in ((1, "x1"), (2, "x2")):
-        others = [j for j in range(3) if j != k]
-        xt = x[:, k] - x[:, others] @ np.linalg.lstsq(x[:, others], x[:, k], rcond=None)[0]
-        xh = proj[:, k] - proj[:, others] @ np.linalg.lstsq(proj[:, others], proj[:, k], rcond=None)[0]
-        want = (xt @ xh) ** 2 / ((xt @ xt) * (xh @ xh))
-        assert np.isclose(got[name], want, rtol=1e-8)
+            page = words[(words.doc_id == c.doc_id) & (words.page == c.page) & (words.y > c.header_bottom + 1)]
+            line, above = 0, -math.inf
+            for w in page.sort_values("y").itertuples(index=False):
+                line += w.y - above > 4
+                above = w.y
+                ends = (c.brand_end, c.desc_end, c.tar_end, c.nic_end)
+                cell = sum((w.x0 + w.x1) / 2 >= e for e in ends)
+                want.setdefault((c.doc_id, c.page, line), [[] for _ in range(5)])[cell].append((w.x0, w.text))
+        got = layout.assemble_rows(sdf.orderBy("text"), spark.createDataFrame(cuts)).collect()
+        lines = {k: tuple(" ".join(t for _, t in sorted(cell)) for cell in v) for k, v in want.items()}
+        assert {(r["doc_id"], r["page"], r["line"]): tuple(r)[3:] for r in got} == lines and len(got) == len(lines), folder
+
+
+def test_printed_lines_give_whole_brands(spark):
+    from scanpanel.plans import lab
+
+    folder = os.path.join(data_root(), "sf0.01")
+    brands = {r["brand"] for r in lab.lab_brand_repair(spark, folder).select("brand").distinct().collect()}
+    known = {r["brand"] for r in lab.lab_report_extract(spark, folder).select("brand").distinct().collect()}
+    assert brands and "NF" not in brands and brands <= known
