@@ -28,7 +28,8 @@ FREQUENCY_BITS = 17  # words are counted in this many hash buckets
 ROW = "_row"
 ALL_PAIRS = 16  # texts of one band that are all compared with each other
 CENTRES = 4  # first centres of a larger part of a band
-BLOCKS = 16  # parts in which a larger band is compared with the texts outside its main class
+SIZE_STEP = 1.03  # width of the size classes in which texts look for partners
+ORDER_BITS = 18  # shingles are ordered by their counts in this many hash buckets
 NEXT_BANDS = (1, 3, 5, 7)  # distances to the other bands by which a large band is split
 # For each draw, the order in which it borrows from others when no shingle falls to it.
 BORROW = np.stack([np.random.default_rng(7 + k).permutation(DRAWS) for k in range(DRAWS)], axis=1)
@@ -127,6 +128,54 @@ def band_texts(frequency: np.ndarray) -> Callable:
     return sign
 
 
+def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that hold each bucket of shingles, for one partition."""
+    counts = np.zeros(1 << ORDER_BITS, np.int64)
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            counts += np.bincount((shingles(split_words(part.column("text")), SHINGLE)[0] >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(counts))
+    full = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(counts[full])], ["bucket", "n"])
+
+
+def rare_shingles(frequency: np.ndarray, order: np.ndarray, similarity: float) -> Callable:
+    """Arrow function from texts to keys of which two texts share one if they are alike enough.
+
+    Two texts of total weights x and y are alike only if they share a weight of
+    s / (1 + s) * (x + y). With shingles in one order for all texts, rare ones
+    first, the first shingles that outweigh what may differ must then have one in
+    common. How many those are depends on the partner's size, so there is a key for
+    each size class of partners. Texts with ``outside`` also get keys with
+    ``asks``, which match those of partners.
+    """
+    reach = math.ceil(-math.log(similarity) / math.log(SIZE_STEP))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                nodes, outside = (part.column(c).to_numpy(zero_copy_only=False) for c in ("node", "outside"))
+                rows, hashes, weights = weighted_shingles(split_words(part.column("text")), frequency)
+                turn = np.lexsort((hashes, order[(hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64)], rows))
+                rows, hashes, weights = rows[turn], hashes[turn], weights[turn]
+                total = np.bincount(rows, weights, part.num_rows)
+                before = np.cumsum(weights) - weights
+                before -= (np.cumsum(total) - total)[rows]
+                own = np.floor(np.log(np.maximum(total, 1)) / math.log(SIZE_STEP)).astype(np.int64)
+                for partner in range(-reach - 1, reach + 2):
+                    least = SIZE_STEP ** (own + partner).astype(np.float64)
+                    shared = similarity / (1 + similarity) * (total + least)
+                    spare = np.where(shared <= np.minimum(total, least * SIZE_STEP) + 1e-6, total - shared + 1e-6, -1.0)
+                    first = np.flatnonzero(before <= spare[rows])
+                    sizes = own[rows[first]].astype(np.uint64), (own[rows[first]] + partner).astype(np.uint64)
+                    asking = outside[rows[first]]
+                    for asks, (one, two), chosen in ((False, sizes[::-1], slice(None)), (True, sizes, asking)):
+                        key = mix(mix(hashes[first] + one, 31) + two, 32)[chosen].view(np.int64)
+                        columns = [pa.array(key), pa.array(nodes[rows[first]][chosen]), pa.array(np.full(len(key), asks))]
+                        yield pa.RecordBatch.from_arrays(columns, ["key", "node", "asks"])
+
+    return keys
+
+
 def compare_texts(frequency: np.ndarray) -> Callable:
     """Arrow function that gives the weighted Jaccard similarity of text_a and text_b."""
 
@@ -148,6 +197,29 @@ def compare_texts(frequency: np.ndarray) -> Callable:
     return compare
 
 
+def partners(unsettled: DataFrame, texts: DataFrame, frequency: np.ndarray, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts in different classes, one of them outside its band's main class, that may be alike.
+
+    No pair that is alike enough is left out, and texts that only share what a
+    whole group has in common are not paired. ``unsettled`` has node, id, root and
+    outside.
+    """
+    spark = texts.sparkSession
+    wanted = unsettled.select(F.col("node").alias("of"), F.col("id").alias("owner"), "outside")
+    found = texts.join(sized(wanted), (F.col("node") == F.col("of")) & F.col("id").eqNullSafe(F.col("owner")))
+    found = materialize(spark, found.select("node", "text", "outside").dropDuplicates(["node"]), run_folder(spark, "unsettled_texts"))
+    counted = found.select("text").mapInArrow(count_shingles, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    order = np.zeros(1 << ORDER_BITS, np.int64)
+    order[counted["bucket"]] = counted["n"]
+    keys = found.mapInArrow(rare_shingles(frequency, order, similarity), "key long, node long, asks boolean")
+    keys = materialize(spark, keys, run_folder(spark, "rare_shingles"))
+    roots = unsettled.select("node", "root")
+    asking = keys.where("asks").join(sized(roots), "node").select("key", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    answers = keys.where("NOT asks").join(asking.select("key").distinct(), "key", "left_semi")
+    answers = answers.join(sized(roots), "node").select("key", F.col("node").alias("b"), "root")
+    return asking.join(answers, "key").where("root <> root_a").select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = 0.8) -> DataFrame:
     """Class of near-duplicate documents that each row belongs to.
 
@@ -156,10 +228,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are compared once. In each band all texts are first compared with one
     centre. Texts still apart are then compared with each other. A band of more
     than ``ALL_PAIRS`` texts is first split by texts that share a second band
-    too; parts still as large are compared with a few centres. Last, each text
-    outside the largest class of a large band is compared with all texts of the
-    band that are in other classes. So any two texts that share a band end in one
-    class or have been compared.
+    too; parts still as large are compared with a few centres. Last, texts outside
+    the largest class of a large band are compared with all others of such bands
+    that share one of their rarest shingles, which any two texts alike enough do.
+    So any two texts that share a band end in one class or are not alike.
 
     Returns the id, text_hash, class_id (smallest id of the class, null before
     all others), class_size (rows) and is_first, true for the row with that id
@@ -218,11 +290,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     large = apart(large.withColumn("root", F.coalesce("root", "node"))).drop("n")
     if large.head(1):
         main = large.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block")
-        outside = large.join(main, "band").where("root <> main").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"), every_block)
-        whole = large.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(BLOCKS)).cast("int"))
-        pairs = whole.join(outside, ["band", "block"]).where("root <> root_a").select("a", F.col("node").alias("b"))
-        roots = cut_lineage(components(links.unionByName(verified(pairs))))
+        unsettled = large.join(main, "band").groupBy("node", "root").agg(F.max(F.col("root") != F.col("main")).alias("outside"))
+        unsettled = cut_lineage(unsettled.join(owners.select("node", "id"), "node"))
+        links = links.unionByName(verified(partners(unsettled, texts, frequency, similarity)))
+        roots = cut_lineage(components(links))
     classes = full.select("id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = cut_lineage(classes)
     first = F.min(F.struct("id", "node"))
