@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scanpanel.plans.common import cut_lineage, materialize, run_folder
 
 BUCKETS = 1 << 14  # hash buckets of words, the size of the classifier's table
-PARTS = 50  # domain shares are multiples of 1 / PARTS
+PARTS = 50  # documents whose domain shares agree to 1 / PARTS get one rate
 
 
 def words_of(text: Column) -> Column:
@@ -39,7 +39,7 @@ def word_evidence(labelled: DataFrame, domains: list[str]) -> DataFrame:
 
 
 def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], evidence_words: float) -> DataFrame:
-    """tokens and shares (one per domain, in units of 1 / PARTS) for each document id.
+    """tokens and shares (one per domain, adding up to 1) for each document id.
 
     Naive Bayes takes words as independent and so grows too sure of long texts;
     their evidence counts as that of ``evidence_words`` words.
@@ -54,21 +54,21 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], evid
     logs = F.array(*[F.col(f"s{k}") * scale + math.log((prior.get(d, 0) + 1) / (total + len(domains))) for k, d in enumerate(domains)])
     chances = F.transform("logs", lambda x: F.exp(x - F.array_max("logs")))
     whole = F.aggregate("chances", F.lit(0.0), lambda a, x: a + x)
-    shares = F.transform("chances", lambda x: F.round(x / F.col("whole") * PARTS).cast("int"))
+    shares = F.transform("chances", lambda x: x / F.col("whole"))
     named = summed.select("id", "tokens", logs.alias("logs")).select("id", "tokens", chances.alias("chances"))
     return named.select("id", "tokens", "chances", whole.alias("whole")).select("id", "tokens", shares.alias("shares"))
 
 
 def fit_rates(cells: DataFrame, targets: list[float], steps: int, tolerance: float) -> DataFrame:
-    """Nonnegative rate of each cell of equal shares, fitted by projected gradient least squares.
+    """Nonnegative rate of each cell of documents, fitted by projected gradient least squares.
 
-    ``cells`` has shares and tokens. Rates start at 1. Each step moves a rate
+    ``cells`` has tokens and shares, the domains' shares of those tokens. Rates start at 1. Each step moves a rate
     against the relative errors of the domains, weighted by the cell's shares,
     and sets it to 0 if it turns negative. It stops when no total is off by more
     than ``tolerance`` of its target.
     """
     n = len(targets)
-    part = [F.get("shares", F.lit(k)) / F.lit(float(PARTS)) for k in range(n)]
+    part = [F.get("shares", F.lit(k)) for k in range(n)]
     expected = [F.coalesce(F.sum(F.col("tokens") * p), F.lit(0.0)) for p in part]
     have = list(cells.agg(*expected).first())
     if not sum(have):
@@ -110,7 +110,8 @@ def mixing_rates(
     ``labelled`` has texts with their domain; the classifier learns from about
     ``train_rows`` of them at most, taken by the hash of the text. ``targets`` gives each domain's weight
     in the tokens (words between spaces). Labelled rows of other domains or
-    without one are left out.
+    without one are left out. Domains without labelled texts cannot be told apart
+    and take no part in the targets.
 
     Returns id, tokens, shares (map from domain to the document's share in it)
     and rate. Null and empty texts count as one empty word. Rows that share an id
@@ -122,9 +123,13 @@ def mixing_rates(
     wanted = min(1.0, train_rows / max(known.count(), 1))
     known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(wanted * (1 << 20)))
     known = materialize(spark, known, run_folder(spark, "labelled_domains"))
+    found = {r["domain"] for r in known.select("domain").distinct().collect()}
+    domains = [d for d in domains if d in found] or domains
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     shares = materialize(spark, domain_shares(rows, known, domains, evidence_words), run_folder(spark, "domain_shares"))
-    cells = cut_lineage(shares.groupBy("shares").agg(F.sum("tokens").alias("tokens")))
-    rates = cut_lineage(fit_rates(cells, [float(targets[d]) for d in domains], steps, tolerance).select("shares", "rate"))
-    named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.transform("shares", lambda s: s / F.lit(float(PARTS))))
-    return shares.join(rates, "shares").select(F.col("id").alias(id_column), "tokens", named.alias("shares"), "rate")
+    cell = F.transform("shares", lambda x: F.round(x * PARTS).cast("int")).alias("cell")
+    means = F.array(*[F.sum(F.col("tokens") * F.get("shares", F.lit(k))) / F.sum("tokens") for k in range(len(domains))])
+    cells = cut_lineage(shares.groupBy(cell).agg(means.alias("shares"), F.sum("tokens").alias("tokens")))
+    rates = cut_lineage(fit_rates(cells, [float(targets[d]) for d in domains], steps, tolerance).select("cell", "rate"))
+    named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
+    return shares.withColumn("cell", cell).join(rates, "cell").select(F.col("id").alias(id_column), "tokens", named.alias("shares"), "rate")
