@@ -51,12 +51,15 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the rate at which languages and qualities reach their weights; those of rate 0 go."""
+    """Documents with the rate at which languages and qualities reach their weights; those of rate 0 go.
+
+    A column ``rate`` that documents already have is replaced.
+    """
     labelled = labelled_domains(docs, table(spark, folder, "labels"))
-    rates = mixing_rates(docs, labelled, DOMAIN_WEIGHTS).select(F.col("doc_id").alias("id"), F.col("rate").alias("rate"))
-    rates = cut_lineage(rates)
-    mixed = docs.drop("rate").join(sized(rates), F.col("doc_id").eqNullSafe(F.col("id")))
-    return mixed.where("rate > 0").drop("id")
+    rates = cut_lineage(mixing_rates(docs, labelled, DOMAIN_WEIGHTS).select(F.col("doc_id").alias("rated"), "rate"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "rate"]).alias("document"))
+    mixed = rows.join(sized(rates), F.col("document.doc_id").eqNullSafe(F.col("rated")))
+    return mixed.where("rate > 0").select("document.*", "rate")
 
 
 STAGES = [
@@ -69,7 +72,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+    """Apply all stages to the documents of a folder.
+
+    Documents with null or empty text, or of any length, pass like others unless a
+    stage rejects them; of documents with the same words one stays. An empty table
+    gives an empty one. Other columns stay as they are, whatever their names.
+    """
     docs = table(spark, folder, "documents")
     target = run_folder(spark, "corpus_pipeline")
     for name, stage in STAGES:
