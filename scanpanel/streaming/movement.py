@@ -1,38 +1,20 @@
-"""Incremental movement processing with Structured Streaming.
-
-Movement files arrive over time; each micro-batch is merged into a keyed
-table of current rows, one per (padded UPC, store, week).  An arriving row
-replaces the held row when it is newer by ``(loaded_at, row_no)``; late rows
-are applied whenever they arrive.
-
-Storage layout under ``target``::
-
-    current/epoch=E/attempt=A/week=W/  rows that became current in micro-batch E
-    deltas/epoch=E/attempt=A/          store-week changes of units, revenue and
-                                       valid-row count caused by micro-batch E
-    commits/current/run=A/             marker written after attempt A's data
-
-The keyed table is the latest row per key over all committed epochs (one
-attempt per epoch), and store-week sales are the sums of committed deltas.  ``compact`` folds epochs up
-to a given one into ``snapshot/current/upto=E`` and ``snapshot/deltas/upto=E``
-(also committed by a marker); readers then start from the newest snapshot
-and add only younger epochs.  Micro-batch E only reads
-epochs before E and writes only new folders, so when a restarted query
-replays E from the streaming checkpoint the new attempt holds identical
-output and readers count one of them: nothing is lost or counted twice,
-whatever the batch boundaries, and no earlier file is ever removed.
+"""Movement files as they arrive: a log of all rows, and weekly sales that restatements correct.
+
+Both are appended to by Structured Streaming's own file sink, which counts every
+arriving row once through stops and restarts. What is current follows on
+reading: the latest row per key of the log, and the sum of all changes of weekly
+sales. Late rows are applied whenever they come.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from scanpanel.functions.upc import pad_upc
 from scanpanel.operators.dedupe import keep_latest
@@ -40,17 +22,13 @@ from scanpanel.operators.movement import MOVEMENT_COLUMNS, is_valid_sale
 from scanpanel.sources.tables import MOVEMENT
 
 KEY = ["upc", "store", "week"]
-ORDER = ("loaded_at", "row_no")
+WEEKS_TOGETHER = 13  # weeks of a store whose current rows are kept in one state
 
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("store", T.LongType()),
-        T.StructField("week", T.LongType()),
-        T.StructField("units", T.DoubleType()),
-        T.StructField("revenue", T.DoubleType()),
-        T.StructField("n_valid", T.LongType()),
-    ]
-)
+# n is 1 for a valid sale and 0 for another row; bundled is false where qty gives no bundle size.
+SALE = "upc string, week long, arrived long, row_no long, bundled boolean, units double, revenue double, n long"
+HELD = "upc array<string>, week array<long>, arrived array<long>, row_no array<long>, bundled array<boolean>, units array<double>, revenue array<double>, n array<long>"
+HELD_COLUMNS = [c.split()[0] for c in SALE.split(", ")]
+CHANGE = "store long, week long, upc string, bundled boolean, units double, revenue double, n long"
 
 
 def movement_stream(spark: SparkSession, source_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,193 +39,65 @@ def movement_stream(spark: SparkSession, source_glob: str, max_files_per_trigger
     return reader.parquet(source_glob)
 
 
-def _contribution(prefix: str = "") -> dict[str, Column]:
-    """Units, revenue and valid-row count a current row adds to its store-week."""
-    valid = F.coalesce(is_valid_sale(f"{prefix}ok", f"{prefix}move", f"{prefix}price"), F.lit(False))
-    q = F.col(f"{prefix}qty")
-    qty = F.when(q > 0, q).otherwise(F.lit(1.0))
-    return {
-        "units": F.when(valid, F.col(f"{prefix}move")).otherwise(F.lit(0.0)),
-        "revenue": F.when(valid, F.col(f"{prefix}price") * F.col(f"{prefix}move") / qty).otherwise(F.lit(0.0)),
-        "n_valid": F.when(valid, F.lit(1)).otherwise(F.lit(0)).cast("long"),
-    }
+def append_available(rows: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Append all rows that a stream has now to Parquet files, each once; ``checkpoint`` holds the progress."""
+    writer = rows.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
 
 
-def _newer(a: str, b: str) -> Column:
-    """Row ``a`` (prefix) is newer than row ``b`` (prefix) by (loaded_at, row_no)."""
-    return (F.col(f"{a}loaded_at") > F.col(f"{b}loaded_at")) | (
-        (F.col(f"{a}loaded_at") == F.col(f"{b}loaded_at")) & (F.col(f"{a}row_no") > F.col(f"{b}row_no"))
-    )
+def arrivals(stream: DataFrame) -> DataFrame:
+    """Movement rows with padded UPC, as the log keeps them."""
+    return stream.withColumn("upc", pad_upc("upc")).select(*MOVEMENT_COLUMNS)
 
 
-CURRENT_SCHEMA = T.StructType(
-    [*MOVEMENT.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
-)
-DELTA_LOG_SCHEMA = T.StructType(
-    [*DELTA_SCHEMA.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
-)
-SNAPSHOT_SCHEMA = T.StructType(
-    [*MOVEMENT.fields, T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType())]
-)
-DELTA_SNAPSHOT_SCHEMA = T.StructType(
-    [*DELTA_SCHEMA.fields, T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType())]
-)
-COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
-
-
-def _path(target: str, *parts: str) -> str:
-    return os.path.join(target, *parts)
-
-
-def _read(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-
-
-def _commit(spark: SparkSession, target: str, log: str, epoch: int, attempt: str) -> None:
-    """Record that ``attempt`` wrote every file of ``epoch``; written after the data."""
-    marker = spark.createDataFrame([(epoch, attempt)], COMMIT_SCHEMA).coalesce(1)
-    marker.write.parquet(_path(target, log, f"run={attempt}"))
-
-
-def _accepted(spark: SparkSession, target: str, log: str) -> DataFrame:
-    """One committed attempt per epoch (replays of an epoch write identical content)."""
-    commits = _read(spark, COMMIT_SCHEMA, _path(target, log))
-    if commits is None:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-    return commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-
-
-def _latest_snapshot(spark: SparkSession, target: str, kind: str, before: int | None = None):
-    """``(upto, attempt)`` of the newest committed snapshot of ``kind`` below ``before``, or None."""
-    acc = _accepted(spark, target, f"snapshot_commits/{kind}")
-    if before is not None:
-        acc = acc.filter(F.col("epoch") < before)
-    row = acc.orderBy(F.col("epoch").desc()).first()
-    return None if row is None else (int(row["epoch"]), row["attempt"])
-
-
-def _held_rows(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
-    """Committed row versions with their epoch: newest snapshot (as its epoch) plus later epochs."""
-    log = _read(spark, CURRENT_SCHEMA, _path(target, "current"))
-    if log is None:
-        log = spark.createDataFrame([], CURRENT_SCHEMA)
-    log = log.join(F.broadcast(_accepted(spark, target, "commits/current")), ["epoch", "attempt"], "left_semi")
-    log = log.drop("attempt")
-    snap = _latest_snapshot(spark, target, "current", before)
-    if snap is None:
-        return log
-    upto, attempt = snap
-    base = spark.read.schema(MOVEMENT).parquet(_path(target, "snapshot", "current", f"upto={upto}", f"attempt={attempt}"))
-    return base.withColumn("epoch", F.lit(upto).cast("long")).unionByName(log.filter(F.col("epoch") > upto))
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int) -> None:
-    """Upsert one micro-batch into the keyed table and record its store-week deltas.
-
-    Only the week partitions present in the batch are read from the held
-    table: the batch's distinct weeks (bounded by the calendar) become a
-    partition filter, so the scan is pruned however large the table grows.
-    Each call writes to fresh folders and commits them with a marker, so a
-    replayed epoch never touches files of an earlier attempt.
-    """
-    attempt = uuid.uuid4().hex
-    incoming = keep_latest(batch.withColumn("upc", pad_upc("upc")), KEY, ORDER, MOVEMENT_COLUMNS).persist()
-    weeks = [r["week"] for r in incoming.select("week").distinct().collect()]
-    held = _held_rows(spark, target, epoch).filter((F.col("epoch") < epoch) & F.col("week").isin(weeks)).drop("epoch")
-    held = held.join(incoming.select(*KEY), KEY, "left_semi")
-    prev = keep_latest(held, KEY, ORDER, MOVEMENT_COLUMNS)
-    old = prev.select(*KEY, *[F.col(c).alias(f"old_{c}") for c in MOVEMENT_COLUMNS if c not in KEY])
-    joined = incoming.join(old, KEY, "left")
-    had_old = F.col("old_row_no").isNotNull()
-    changed = joined.filter(~had_old | _newer("", "old_")).persist()
-
-    changed.select(*MOVEMENT_COLUMNS).write.partitionBy("week").parquet(
-        _path(target, "current", f"epoch={epoch}", f"attempt={attempt}")
-    )
-    new_c = _contribution("")
-    old_c = _contribution("old_")
-    deltas = changed.select(
+def keyed_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current row of every UPC, store and week of the log."""
+    return keep_latest(spark.read.schema(MOVEMENT).parquet(target), KEY, ("loaded_at", "row_no"), MOVEMENT_COLUMNS)
+
+
+def replace_current(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Hold the current row per UPC and week of a store; give sales that became current and, negated, those replaced."""
+    kinds = {"upc": object, "week": int, "arrived": int, "row_no": int, "bundled": bool, "units": float, "revenue": float, "n": int}
+    values = state.get if state.exists else [[]] * len(HELD_COLUMNS)
+    held = pd.DataFrame(dict(zip(HELD_COLUMNS, values, strict=True))).astype(kinds)
+    for batch in batches:
+        rows = pd.concat([held.assign(new=False), batch[HELD_COLUMNS].assign(new=True)], ignore_index=True)
+        rows = rows.sort_values(["arrived", "row_no", "new"], ascending=[True, True, False])  # a copy leaves the held row
+        current = ~rows.duplicated(["upc", "week"], keep="last")
+        came, went = rows[current & rows["new"]], rows[~current & ~rows["new"]]
+        went = went.assign(units=-went["units"], revenue=-went["revenue"], n=-went["n"])
+        changes = pd.concat([came, went])
+        yield changes[changes["n"] != 0].assign(store=key[0])[[c.split()[0] for c in CHANGE.split(", ")]]
+        held = rows.loc[current, HELD_COLUMNS]
+    state.update(tuple(held[c].tolist() for c in HELD_COLUMNS))
+
+
+def sales_changes(stream: DataFrame) -> DataFrame:
+    """Changes of valid weekly sales per store, week and UPC caused by arriving movement rows."""
+    valid = F.coalesce(is_valid_sale(), F.lit(False))
+    bundle = F.when(F.col("qty") > 0, F.col("qty")).otherwise(1.0)
+    rows = stream.select(
         "store",
+        F.floor(F.col("week") / WEEKS_TOGETHER).alias("weeks"),
+        pad_upc("upc").alias("upc"),
         "week",
-        *[(new_c[k] - F.when(had_old, old_c[k]).otherwise(F.lit(0))).alias(k) for k in ("units", "revenue", "n_valid")],
-    ).groupBy("store", "week").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("n_valid").alias("n_valid")
+        F.unix_micros("loaded_at").alias("arrived"),
+        "row_no",
+        F.coalesce(F.col("qty") >= 0, F.lit(False)).alias("bundled"),
+        F.when(valid, F.col("move")).otherwise(0.0).alias("units"),
+        F.when(valid, F.col("price") * F.col("move") / bundle).otherwise(0.0).alias("revenue"),
+        valid.cast("long").alias("n"),
     )
-    deltas.write.parquet(_path(target, "deltas", f"epoch={epoch}", f"attempt={attempt}"))
-    _commit(spark, target, "commits/current", epoch, attempt)
-    changed.unpersist()
-    incoming.unpersist()
-
-
-def start_movement_upsert(
-    stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
-) -> StreamingQuery:
-    """Start the upsert query; ``checkpoint`` holds its progress and makes restarts exact."""
-    spark = stream.sparkSession
+    return rows.groupBy("store", "weeks").applyInPandasWithState(replace_current, CHANGE, HELD, "append", "NoTimeout")
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        merge_batch(spark, batch, target, epoch)
 
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def keyed_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current row of every key: latest version over all committed epochs."""
-    rows = _held_rows(spark, target).drop("epoch")
-    return keep_latest(rows, KEY, ORDER, MOVEMENT_COLUMNS)
-
-
-def _delta_rows(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
-    """Committed store-week deltas: newest snapshot sums plus later epochs (up to ``upto``)."""
-    log = _read(spark, DELTA_LOG_SCHEMA, _path(target, "deltas"))
-    if log is None:
-        log = spark.createDataFrame([], DELTA_LOG_SCHEMA)
-    log = log.join(F.broadcast(_accepted(spark, target, "commits/current")), ["epoch", "attempt"], "left_semi")
-    if upto is not None:
-        log = log.filter(F.col("epoch") <= upto)
-    snap = _latest_snapshot(spark, target, "deltas", None if upto is None else upto + 1)
-    if snap is None:
-        return log.drop("epoch", "attempt")
-    s_upto, attempt = snap
-    base = spark.read.schema(DELTA_SCHEMA).parquet(_path(target, "snapshot", "deltas", f"upto={s_upto}", f"attempt={attempt}"))
-    return base.unionByName(log.filter(F.col("epoch") > s_upto).drop("epoch", "attempt"))
-
-
-def compact(spark: SparkSession, target: str, upto_epoch: int) -> None:
-    """Write snapshots of the keyed table and of the summed deltas as of ``upto_epoch``.
-
-    Later reads start from the newest committed snapshot and only add younger
-    epochs.  Each compaction writes new folders and a commit marker; nothing
-    is removed.
-    """
-    attempt = uuid.uuid4().hex
-    rows = _held_rows(spark, target).filter(F.col("epoch") <= upto_epoch).drop("epoch")
-    keyed = keep_latest(rows, KEY, ORDER, MOVEMENT_COLUMNS)
-    keyed.write.partitionBy("week").parquet(
-        _path(target, "snapshot", "current", f"upto={upto_epoch}", f"attempt={attempt}")
-    )
-    summed = _delta_rows(spark, target, upto_epoch).groupBy("store", "week").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("n_valid").alias("n_valid")
-    )
-    summed.write.parquet(_path(target, "snapshot", "deltas", f"upto={upto_epoch}", f"attempt={attempt}"))
-    _commit(spark, target, "snapshot_commits/current", upto_epoch, attempt)
-    _commit(spark, target, "snapshot_commits/deltas", upto_epoch, attempt)
+def current_sales(spark: SparkSession, target: str) -> DataFrame:
+    """Units and revenue of the current valid row of each store, week and UPC."""
+    changes = spark.read.schema(CHANGE).parquet(target)
+    totals = changes.groupBy("store", "week", "upc", "bundled").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("n").alias("n"))
+    return totals.where("n > 0").drop("n")
 
 
 def store_week_sales(spark: SparkSession, target: str) -> DataFrame:
-    """Units and revenue per store and week over current valid rows, from the summed deltas."""
-    d = _delta_rows(spark, target)
-    out = d.groupBy("store", "week").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("n_valid").alias("n_valid")
-    )
-    return out.filter(F.col("n_valid") > 0).select("store", "week", "units", "revenue")
+    """Units and revenue per store and week over current valid rows."""
+    return current_sales(spark, target).groupBy("store", "week").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
