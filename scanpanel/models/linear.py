@@ -2,16 +2,16 @@
 
 Rows never leave the executors.  A fit is a fixed handful of actions:
 
-1. one aggregation of all cross-products of ``[y, X, Z]`` (K <= ~30, so at
-   most a few hundred sums), giving the coefficients on the driver;
+1. one pass over all cross-products of ``[y, X, Z]`` (K <= ~30), a matrix per
+   partition added up in Spark, giving the coefficients on the driver;
 2. one grouped aggregation of the per-cluster scores ``sum_i v_i e_i`` with
    the residual computed from the coefficients as literals, then one more
    aggregation of their outer products, giving the clustered covariance.
 
 Rank checks use a tall-skinny QR: each partition reduces its rows to a
-K x K ``R`` factor with NumPy, and the driver stacks those factors and
-factors them again, so singular values come from the data, not from the
-squared-condition cross-product matrix.
+K x K ``R`` factor with NumPy, and further tasks stack those factors and factor
+them again until one is left. Singular values so come from the data, not from
+the squared-condition cross-product matrix.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,7 @@ from pyspark.sql import types as T
 from scanpanel.functions.flags import finite
 
 Z_975 = 1.959963984540054
+MERGE_TASKS = 32  # tasks that merge the partitions' factors before the last one
 
 
 def normal_two_sided_p(z: float) -> float:
@@ -75,38 +78,36 @@ def chi2_sf(x: float, dof: int) -> float:
     return math.exp(-t + a * math.log(t) - math.lgamma(a)) * h
 
 
+def _partition_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``A'A`` of one partition's rows, one output row per cell."""
+    total = None
+    for batch in batches:
+        block = np.column_stack([pc.fill_null(c, 0.0).to_numpy(zero_copy_only=False) for c in batch.columns])
+        total = block.T @ block if total is None else total + block.T @ block
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
+
+
 def cross_products(df: DataFrame, cols: Sequence[str], with_count: bool = False):
-    """``M = A'A`` for the columns ``A = df[cols]`` in one aggregation (and the row count)."""
+    """``M = A'A`` for the columns ``A = df[cols]`` in one pass (and the row count); nulls count as 0.
+
+    Each partition gives one matrix, and Spark adds them up cell by cell.
+    """
     cols = list(cols)
-    exprs = [F.count(F.lit(1)).alias("_n")]
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            exprs.append(F.sum(F.col(a) * F.col(b)).alias(f"{i}_{cols.index(b)}"))
-    row = df.agg(*exprs).first()
-    k = len(cols)
-    m = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = row[f"{i}_{j}"]
-            m[i, j] = m[j, i] = 0.0 if v is None else float(v)
-    return (m, int(row["_n"])) if with_count else m
+    rows = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)], F.lit(1.0).alias("one"))
+    cells = rows.mapInArrow(_partition_products, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    m = np.zeros((len(cols) + 1) ** 2)
+    for row in cells.collect():
+        m[row["cell"]] = row["value"]
+    m = m.reshape(len(cols) + 1, -1)
+    return (m[:-1, :-1], round(m[-1, -1])) if with_count else m[:-1, :-1]
 
 
 def cluster_meat(df: DataFrame, vcols: Sequence[str], resid, cluster: str) -> tuple[np.ndarray, int]:
     """``sum_g w_g w_g'`` with ``w_g = sum_{i in g} v_i e_i``, and the number of clusters."""
-    per = df.groupBy(cluster).agg(*[F.sum(F.col(c) * resid).alias(f"w{i}") for i, c in enumerate(vcols)])
-    k = len(vcols)
-    exprs = [F.count(F.lit(1)).alias("g")]
-    for i in range(k):
-        for j in range(i, k):
-            exprs.append(F.sum(F.col(f"w{i}") * F.col(f"w{j}")).alias(f"m{i}_{j}"))
-    row = per.agg(*exprs).first()
-    meat = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = row[f"m{i}_{j}"]
-            meat[i, j] = meat[j, i] = 0.0 if v is None else float(v)
-    return meat, int(row["g"])
+    names = [f"w{i}" for i in range(len(vcols))]
+    per = df.groupBy(cluster).agg(*[F.sum(F.col(c) * resid).alias(w) for c, w in zip(vcols, names, strict=True)])
+    return cross_products(per, names, with_count=True)
 
 
 @dataclass
@@ -177,6 +178,7 @@ def fit_2sls(
     instruments: Sequence[str],
     cluster: str = "store",
     small_sample: bool = False,
+    products: tuple[list[str], np.ndarray, int] | None = None,
 ) -> LinearFit:
     """2SLS (OLS when ``endog`` and ``instruments`` are empty), no intercept, clustered errors.
 
@@ -184,11 +186,12 @@ def fit_2sls(
     ``b = (X'P_V X)^-1 X'P_V y`` and the covariance is the cluster sandwich
     ``B^-1 (sum_g u_g u_g') B^-1`` with ``u_g = Pi' sum_g v_i e_i``.
     With ``small_sample`` the factor ``G/(G-1) (N-1)/(N-K)`` is applied.
+    ``products`` (columns, their cross-products, rows) saves the first pass.
     """
     xcols = [*exog, *endog]
     vcols = [*exog, *instruments] if endog else list(exog)
     allcols = list(dict.fromkeys([y, *xcols, *vcols]))
-    m, n_obs = cross_products(df, allcols, with_count=True)
+    allcols, m, n_obs = products or (allcols, *cross_products(df, allcols, with_count=True))
     idx = {c: i for i, c in enumerate(allcols)}
     xi = [idx[c] for c in xcols]
     vi = [idx[c] for c in vcols]
@@ -213,9 +216,9 @@ def fit_2sls(
     return LinearFit(list(xcols), coef, cov, n_obs, g, {"pi": pi, "vcols": vcols, "cross": m, "index": idx})
 
 
-def fit_ols(df: DataFrame, y: str, x: Sequence[str], cluster: str = "store") -> LinearFit:
+def fit_ols(df: DataFrame, y: str, x: Sequence[str], cluster: str = "store", products=None) -> LinearFit:
     """No-intercept OLS with the small-sample clustered covariance."""
-    return fit_2sls(df, y, list(x), [], [], cluster, small_sample=True)
+    return fit_2sls(df, y, list(x), [], [], cluster, small_sample=True, products=products)
 
 
 def first_stage(
@@ -323,11 +326,11 @@ def tsqr_r(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
     """The ``R`` factor of the tall matrix ``df[cols]`` by a tall-skinny QR."""
     cols = list(cols)
     schema = T.StructType([T.StructField(c, T.DoubleType()) for c in cols])
-    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(_partition_r(cols), schema=schema)
-    stacked = np.array(parts.collect(), dtype=float).reshape(-1, len(cols))
-    if stacked.size == 0:
-        return np.zeros((len(cols), len(cols)))
-    return np.linalg.qr(stacked, mode="r")
+    factors = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(_partition_r(cols), schema=schema)
+    for tasks in (MERGE_TASKS, 1):
+        factors = factors.repartition(tasks).mapInPandas(_partition_r(cols), schema=schema)
+    found = np.array(factors.collect(), dtype=float).reshape(-1, len(cols))
+    return found if found.size else np.zeros((len(cols), len(cols)))
 
 
 def _rank(r: np.ndarray, idx: list[int], floor: float) -> int:

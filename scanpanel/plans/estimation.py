@@ -20,6 +20,7 @@ from scanpanel.models.linear import (
     chi2_sf,
     complete_rows,
     constant_columns,
+    cross_products,
     first_stage,
     fit_2sls,
     fit_ols,
@@ -255,8 +256,10 @@ def condition_design(
 
 
 def _fit_tables(spark, dm, exog, endog, instruments, y="log_s_dm") -> DataFrame:
-    ols = fit_ols(dm, y, [*endog, *exog]).table(spark, model="ols")
-    iv = fit_2sls(dm, y, exog, endog, instruments).table(spark, model="2sls")
+    columns = [y, *exog, *endog, *instruments]
+    products = (columns, *cross_products(dm, columns, with_count=True))
+    ols = fit_ols(dm, y, [*endog, *exog], products=products).table(spark, model="ols")
+    iv = fit_2sls(dm, y, exog, endog, instruments, products=products).table(spark, model="2sls")
     return ols.unionByName(iv)
 
 
