@@ -19,7 +19,7 @@ for _b in [*range(48, 58), *range(97, 123), *range(128, 256)]:
     WORD_BYTES[_b] = _b
 WORD_BYTES[65:91] = np.arange(97, 123)
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
