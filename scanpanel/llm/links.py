@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scanpanel.plans.common import cut_lineage, materialize, run_folder
 
 BROADCAST_ROWS = 1 << 20
+BROADCAST_BYTES = 16 << 20
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def with_texts(pairs: DataFrame, texts: DataFrame, owners: DataFrame) -> DataFra
     """Add text_a and text_b to stored pairs (a, b) of nodes.
 
     ``owners`` names for each node the one row id whose text is read, so that a
-    text with many copies is moved once.
+    text with many copies is moved once. If the texts are few, as measured, they go
+    to the pairs instead of being shuffled once per pair.
     """
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = cut_lineage(owners.join(nodes, "node", "left_semi").select("node", "id"))
@@ -33,6 +35,8 @@ def with_texts(pairs: DataFrame, texts: DataFrame, owners: DataFrame) -> DataFra
     found = texts.alias("t").join(sized(wanted).alias("w"), same, "left_semi")
     found = found.groupBy("node").agg(F.min("text").alias("text"))
     found = materialize(pairs.sparkSession, found, run_folder(pairs.sparkSession, "compared_texts"))
+    held = found.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    found = F.broadcast(found) if held <= BROADCAST_BYTES else found
     side_a, side_b = (found.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
     return pairs.join(side_b, "b").join(side_a, "a")
 
