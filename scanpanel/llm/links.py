@@ -36,7 +36,8 @@ def with_texts(pairs: DataFrame, texts: DataFrame, owners: DataFrame) -> DataFra
     found = found.groupBy("node").agg(F.min("text").alias("text"))
     found = materialize(pairs.sparkSession, found, run_folder(pairs.sparkSession, "compared_texts"))
     held = found.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = F.broadcast(found) if held <= BROADCAST_BYTES else found
+    if held <= BROADCAST_BYTES:
+        found, pairs = F.broadcast(found), pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism)
     side_a, side_b = (found.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
     return pairs.join(side_b, "b").join(side_a, "a")
 
