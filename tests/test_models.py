@@ -17,7 +17,7 @@ from scanpanel.models.linear import (
     fit_ols,
     independent_instruments,
 )
-from scanpanel.models.mixed import MixedLogitProblem, invert_shares, logit_delta, predicted_shares
+from scanpanel.models.mixed import MixedLogitProblem, invert_block, invert_shares, logit_delta, predicted_shares, product_rule
 from scanpanel.operators import layout
 from tests.conftest import data_root
 
@@ -129,3 +129,23 @@ def test_printed_lines_give_whole_brands(spark):
     brands = {r["brand"] for r in lab.lab_brand_repair(spark, folder).select("brand").distinct().collect()}
     known = {r["brand"] for r in lab.lab_report_extract(spark, folder).select("brand").distinct().collect()}
     assert brands and "NF" not in brands and brands <= known
+
+
+@pytest.mark.parametrize("dims", [1, 2])
+def test_share_inversion_with_little_left_outside(dims):
+    rng = np.random.default_rng(11)
+    nodes, weights = product_rule(dims)
+    sigma = np.array([1.5, 0.7])[:dims]
+    codes = rng.permutation(np.repeat(np.arange(40), 12))
+    x = rng.normal(size=(len(codes), dims))
+    truth = rng.normal(size=len(codes)) + np.linspace(-8, 12, 40)[codes]
+    shares, outside = np.zeros(len(codes)), []
+    for market in range(40):
+        own = codes == market
+        e = np.exp(truth[own][:, None] + x[own] @ (nodes * sigma).T)
+        shares[own] = (e / (1 + e.sum(axis=0))) @ weights
+        outside.append((1 / (1 + e.sum(axis=0))) @ weights)
+    assert min(outside) < 1e-5
+    delta, converged = invert_block(shares, x, codes, sigma, nodes, weights, tol=1e-11, max_iter=20)
+    assert converged.all()
+    np.testing.assert_allclose(delta, truth, atol=1e-5)
