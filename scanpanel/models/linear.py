@@ -125,6 +125,20 @@ class LinearFit:
     def std_err(self) -> np.ndarray:
         return np.sqrt(np.clip(np.diag(self.cov), 0.0, None))
 
+    @property
+    def wald(self) -> float:
+        """Clustered chi-square statistic of all coefficients being 0."""
+        se = np.where(self.std_err > 0, self.std_err, np.inf)
+        z = self.coef / se
+        return float(z @ np.linalg.pinv(self.cov / np.outer(se, se)) @ z)
+
+    @property
+    def r2(self) -> float:
+        """``1 - e'e / y'y``; NaN when the response is all 0."""
+        m, x, y = self.extra["cross"], self.extra["x"], self.extra["y"]
+        left = m[y, y] - 2 * self.coef @ m[x, y] + self.coef @ m[np.ix_(x, x)] @ self.coef
+        return float(1.0 - left / m[y, y]) if m[y, y] > 0 else float("nan")
+
     def table(self, spark: SparkSession, model: str | None = None) -> DataFrame:
         rows = []
         for name, b, se in zip(self.variables, self.coef, self.std_err):
@@ -213,7 +227,7 @@ def fit_2sls(
     cov = bread_inv @ meat @ bread_inv
     if small_sample and g > 1 and n_obs > len(xcols):
         cov = cov * (g / (g - 1)) * ((n_obs - 1) / (n_obs - len(xcols)))
-    return LinearFit(list(xcols), coef, cov, n_obs, g, {"pi": pi, "vcols": vcols, "cross": m, "index": idx})
+    return LinearFit(list(xcols), coef, cov, n_obs, g, {"cross": m, "index": idx, "x": xi, "y": yi})
 
 
 def fit_ols(df: DataFrame, y: str, x: Sequence[str], cluster: str = "store", products=None) -> LinearFit:
@@ -343,13 +357,16 @@ def _rank(r: np.ndarray, idx: list[int], floor: float) -> int:
 def independent_instruments(
     df: DataFrame, exog: Sequence[str], instruments: Sequence[str], rel_tol: float = 1e-10
 ) -> list[str]:
-    """Left to right, keep an instrument only if it raises the rank of exog plus kept instruments.
+    """Left to right, keep an instrument only if it raises the rank of exog plus kept instruments."""
+    return raising_rank(tsqr_r(df, [*exog, *instruments]), exog, instruments, rel_tol)
+
+
+def raising_rank(r: np.ndarray, exog: Sequence[str], instruments: Sequence[str], rel_tol: float = 1e-10) -> list[str]:
+    """``independent_instruments`` from the ``R`` factor of ``[exog, instruments]``.
 
     Singular values are compared with ``rel_tol`` times the largest singular
-    value of the whole ``[exog, instruments]`` block.
+    value of the whole block.
     """
-    cols = [*exog, *instruments]
-    r = tsqr_r(df, cols)
     smax = np.linalg.svd(r, compute_uv=False).max() if r.size else 0.0
     floor = max(rel_tol * smax, 1e-300)
     kept_idx = list(range(len(exog)))
@@ -365,33 +382,44 @@ def independent_instruments(
     return kept
 
 
-def shea_partial_r2(df: DataFrame, exog: Sequence[str], endog: Sequence[str], instruments: Sequence[str]) -> dict:
-    """Shea's partial R-squared of each endogenous regressor, from one cross-product pass.
+def _unexplained(m: np.ndarray, k: int, end: int) -> np.ndarray:
+    """Cross-products of the first ``k`` columns after regression on the columns from ``k`` up to ``end``."""
+    across = m[k:end, :k]
+    return m[:k, :k] - across.T @ np.linalg.pinv(m[k:end, k:end]) @ across
 
-    With ``A = X'X`` and ``B = X'P_V X`` (``V`` = exogenous plus excluded
-    instruments) and ``W`` the other regressors, it is
-    ``(B_kk - B_kW B_WW^-1 B_Wk) / (A_kk - A_kW A_WW^-1 A_Wk)``.
-    """
-    xcols = [*exog, *endog]
-    vcols = [*exog, *instruments]
-    allcols = list(dict.fromkeys([*xcols, *vcols]))
-    m = cross_products(df, allcols)
-    idx = {c: i for i, c in enumerate(allcols)}
-    xi = [idx[c] for c in xcols]
-    vi = [idx[c] for c in vcols]
-    a = m[np.ix_(xi, xi)]
-    vx = m[np.ix_(vi, xi)]
-    b = vx.T @ np.linalg.pinv(m[np.ix_(vi, vi)]) @ vx
-    out = {}
-    for name in endog:
-        k = xcols.index(name)
-        w = [j for j in range(len(xcols)) if j != k]
 
-        def resid(mat: np.ndarray) -> float:
-            if not w:
-                return float(mat[k, k])
-            return float(mat[k, k] - mat[k, w] @ np.linalg.pinv(mat[np.ix_(w, w)]) @ mat[w, k])
+def instrument_strength(df: DataFrame, exog: Sequence[str], endog: Sequence[str], instruments: Sequence[str]) -> list[dict]:
+    """How well the instruments move each endogenous regressor, alone and apart from the others.
 
-        den = resid(a)
-        out[name] = resid(b) / den if den > 0 else float("nan")
+    ``partial_r2`` looks at one regressor alone. ``shea_r2`` and ``cond_f`` take off what the
+    instruments say about the other endogenous regressors first, so that they are small when one
+    source of variation has to serve two regressors. ``exog`` and ``instruments`` together must be
+    independent columns. Statistics that the instruments are too few for are None.
+    """
+    k, n_z = len(endog), len(instruments)
+    m, n_obs = cross_products(df, [*endog, *exog, *instruments], with_count=True)
+    total = _unexplained(m, k, k + len(exog))
+    left = _unexplained(m, k, len(m))
+    moved = total - left
+    free = n_obs - len(exog) - n_z
+    out = []
+    for j, name in enumerate(endog):
+        others = [i for i in range(k) if i != j]
+        by_others = np.linalg.pinv(moved[np.ix_(others, others)]) @ moved[others, j]
+        apart = moved[j, j] - moved[j, others] @ by_others
+        own = total[j, j] - total[j, others] @ np.linalg.pinv(total[np.ix_(others, others)]) @ total[others, j]
+        r = np.eye(k)[j]
+        r[others] = -by_others
+        noise = r @ left @ r
+        enough = n_z >= k and free > 0 and noise > 0
+        out.append(
+            {
+                "variable": name,
+                "partial_r2": float(1 - left[j, j] / total[j, j]) if total[j, j] > 0 else None,
+                "shea_r2": float(apart / own) if own > 0 and n_z >= k else None,
+                "cond_f": float(r @ moved @ r / (n_z - k + 1) / (noise / free)) if enough else None,
+                "n_instruments": n_z,
+                "n_obs": n_obs,
+            }
+        )
     return out

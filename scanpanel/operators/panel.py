@@ -9,7 +9,7 @@ parallelism is never capped by the number of periods.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,17 +66,20 @@ def aggregate_panel(
     product_keys: Sequence[str] = ("prod_id",),
     carry_first: Sequence[str] = (),
     order_col: str = "catalog_row_no",
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Sum packs and revenue per store, period and product; weighted pack size.
 
     ``carry_first`` columns are taken from the row with the smallest
     ``order_col`` in each group (the product's first catalogue record).
+    ``extra`` names further aggregates of the same groups.
     """
     keys = ["store", "month_idx", "year52", "m4", *product_keys]
     aggs = [
         F.sum("pack_sales").alias("total_packs"),
         F.sum("row_revenue").alias("total_rev"),
         F.sum(F.col("packs_per_item") * F.col("pack_sales")).alias("_ppi_w"),
+        *[value.alias(name) for name, value in (extra or {}).items()],
     ]
     if carry_first:
         aggs.append(F.min_by(F.struct(*carry_first), F.col(order_col)).alias("_carry"))

@@ -223,7 +223,7 @@ def model_rows(
     return complete_rows(rows, need)
 
 
-def _design(rows: DataFrame, chars: Sequence[str], nested: bool) -> tuple[DataFrame, list[str], list[str]]:
+def demeaned_design(rows: DataFrame, chars: Sequence[str], nested: bool) -> tuple[DataFrame, list[str], list[str]]:
     """Instruments and demeaning: returns (demeaned rows, regressor columns, instrument columns)."""
     with_z = cut_lineage(hausman_by_brand(rows))
     riv = rival_sums(with_z, chars, "brand").withColumn(
@@ -277,7 +277,7 @@ def logit_design(
     """The conditioned logit design: (rows, kept regressors, kept instruments, conditioning report)."""
     chars = [*MODEL_FLAGS, *MODEL_MEASURES]
     rows = cut_lineage(model_rows(spark, data_dir, nested, panel, characteristics))
-    dm, exog, inst = _design(rows, chars, nested)
+    dm, exog, inst = demeaned_design(rows, chars, nested)
     raw = {f"{c}_dm": c for c in [*chars, *[i[:-3] for i in inst]]}
     return condition_design(dm, exog, inst, raw)
 
@@ -308,7 +308,7 @@ CONDITIONING_SCHEMA = T.StructType(
 def _conditioning_report(spark, nested: bool, data_dir: str) -> DataFrame:
     chars = [*MODEL_FLAGS, *MODEL_MEASURES]
     rows = cut_lineage(model_rows(spark, data_dir, nested))
-    dm, exog, inst = _design(rows, chars, nested)
+    dm, exog, inst = demeaned_design(rows, chars, nested)
     raw = {f"{c}_dm": c for c in [*chars, *[i[:-3] for i in inst]]}
     _, kept_exog, kept_inst, info = condition_design(dm, exog, inst, raw)
     recs = []

@@ -31,6 +31,7 @@ from scanpanel.operators.shares import logit_inversion as invert_shares
 from scanpanel.operators.shares import nest_of, policy_shares, within_nest_share as nest_shares
 from scanpanel.plans.common import cut_lineage, materialize, pad_upc_sql, run_folder
 from scanpanel.sources import tables as t
+from scanpanel.sources.files import write_table
 
 # Parameters of the counterfactual jobs when none are given: price coefficient,
 # flavour coefficient and nesting parameter.
@@ -759,8 +760,16 @@ def brand_elasticities(
 def elasticity_matrix(
     spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA, beta_f: float = DEFAULT_BETA_F
 ) -> DataFrame:
-    """Brand elasticities as a matrix: a row per affected brand, list entries per shocked brand."""
-    return policy.elasticity_matrix(cut_lineage(brand_elasticities(spark, data_dir, alpha, beta_f)))
+    """Brand elasticities as a matrix: a row per affected brand, list entries per shocked brand.
+
+    Both measures are also written as wide tables for spreadsheets, ``price_elasticity_pct`` and
+    ``flavored_semi_delta`` in this run's folder, with a column per shocked brand.
+    """
+    pairs = cut_lineage(brand_elasticities(spark, data_dir, alpha, beta_f))
+    folder = run_folder(spark, "elasticity_matrix")
+    for value in ("price_elasticity_pct", "flavored_semi_delta"):
+        write_table(policy.elasticity_table(pairs, value), f"{folder}/{value}", "csv")
+    return policy.elasticity_matrix(pairs)
 
 
 BRAND_ELASTICITIES_SQL = (

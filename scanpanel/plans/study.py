@@ -13,12 +13,22 @@ from pyspark.sql import types as T
 from scanpanel.functions.calendar import retail_month_columns
 from scanpanel.functions.flags import flag0, trim_ws
 from scanpanel.models.bootstrap import bootstrap_coefficients, store_sums
-from scanpanel.models.linear import fit_2sls
+from scanpanel.models.linear import (
+    complete_rows,
+    constant_columns,
+    cross_products,
+    fit_2sls,
+    raising_rank,
+    scale_columns,
+    tsqr_r,
+)
 from scanpanel.operators import catalog as cat
 from scanpanel.operators import layout, policy
+from scanpanel.operators.columns import first_non_null
 from scanpanel.operators.dedupe import keep_first
 from scanpanel.operators.merge import first_catalog_record, merge_sales
 from scanpanel.operators.panel import (
+    MARKET,
     PANEL_COLUMNS,
     aggregate_panel,
     build_upc_panel,
@@ -26,10 +36,10 @@ from scanpanel.operators.panel import (
     weekly_pack_sales,
     with_market_shares,
 )
-from scanpanel.operators.shares import policy_shares
+from scanpanel.operators.shares import logit_inversion, policy_shares, within_nest_share
 from scanpanel.plans import estimation
 from scanpanel.plans.common import cut_lineage, materialize, run_folder
-from scanpanel.plans.lab import pooled_product_keys
+from scanpanel.plans.lab import brand_nest_columns, pooled_product_keys
 from scanpanel.plans.panel import (
     estimation_design,
     invert_all_rows,
@@ -42,21 +52,23 @@ from scanpanel.sources import tables as t
 # ---------------------------------------------------------------------------
 
 POOLED_CARRY = ("brand", "premium", "value", "generic_hardcoded", "cigarettes")
+KEYWORD_FLAGS = ("dlx", "supslim", "slim", "carton")
+POOLED_TRAITS = ("flavored", *KEYWORD_FLAGS, *estimation.MODEL_MEASURES)
 
 
 def build_pooled_panel(
-    sales: DataFrame, brands: DataFrame, exclude_brands: Sequence[str] = (), min_products: int = 3
+    sales: DataFrame, catalog: DataFrame, exclude_brands: Sequence[str] = (), min_products: int = 3
 ) -> DataFrame:
     """Pooled panel: brandless generics one product, each non-cigarette type one product.
 
-    ``sales`` is the merged table with ``catalog_row_no``; ``brands`` maps
-    padded UPC to matched brand.  Rows need a brand or a generic, cigar, snuff
+    ``sales`` is the merged table with ``catalog_row_no``; ``catalog`` gives
+    each padded UPC its matched brand, keyword flags and lab means.  Rows need a brand or a generic, cigar, snuff
     or loose-tobacco flag; excluded brands are dropped (null brands stay);
-    generics count as cigarettes.  A pooled product is flavoured if any of its
-    UPCs is.  Markets with fewer than ``min_products`` products are dropped
+    generics count as cigarettes.  A pooled product has a flag if any of its UPCs
+    sold there has, and the lab means of the first UPC that has any.  Markets with fewer than ``min_products`` products are dropped
     after market sizes are fixed.
     """
-    rows = sales.join(brands, "upc", "left")
+    rows = sales.join(catalog, "upc", "left")
     has_brand = F.coalesce(trim_ws("brand"), F.lit("")) != ""
     labelled = has_brand | (flag0("generic_hardcoded") == 1) | (flag0("cigar") == 1) | (flag0("snuff") == 1) | (
         flag0("loose_tobacco") == 1
@@ -73,24 +85,95 @@ def build_pooled_panel(
     months = retail_month_columns(F.col("week"), first_week)
     rows = rows.withColumns({k: v for k, v in months.items() if k != "month_label"})
     weekly = weekly_pack_sales(rows)
-    panel = aggregate_panel(weekly, ["prod_type", "prod_id", "prod_key"], POOLED_CARRY)
-    flav = weekly.groupBy("store", "month_idx", "prod_key").agg(F.max(flag0("flavored")).alias("flavored"))
-    panel = panel.join(flav, ["store", "month_idx", "prod_key"], "left")
+    traits = {c: F.max(flag0(c)) for c in ("flavored", *KEYWORD_FLAGS)}
+    traits |= {c: first_non_null(c, "catalog_row_no") for c in estimation.MODEL_MEASURES}
+    panel = aggregate_panel(weekly, ["prod_type", "prod_id", "prod_key"], POOLED_CARRY, extra=traits)
     panel = with_market_shares(panel)
     return drop_thin_markets(panel, min_products)
 
 
-def panel_build_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled store x month x product panel with thin markets dropped."""
+def pooled_panel(spark: SparkSession, data_dir: str, exclude_brands: Sequence[str] = ()) -> DataFrame:
     sales = merge_sales(
         t.read_movement(spark, data_dir), t.read_catalog(spark, data_dir), keep_catalog_row_no=True
     )
-    first = first_catalog_record(t.read_catalog(spark, data_dir))
     lab = layout.extract_lab_table(t.read_report_words(spark, data_dir))
-    brands = cut_lineage(cat.match_brand(first, cat.brand_lexicon(lab), id_col="upc"))
-    panel = build_pooled_panel(sales, brands)
+    catalog = cat.enrich_catalog(first_catalog_record(t.read_catalog(spark, data_dir)), cut_lineage(lab))
+    traits = cut_lineage(catalog.select("upc", "brand", *KEYWORD_FLAGS, *estimation.MODEL_MEASURES))
+    return build_pooled_panel(sales, traits, exclude_brands)
+
+
+def panel_build_pooled(spark: SparkSession, data_dir: str, exclude_brands: Sequence[str] = ()) -> DataFrame:
+    """Pooled store x month x product panel with product characteristics and thin markets dropped."""
     cols = ["store", "month_idx", "prod_key", "prod_type", "prod_id", *PANEL_COLUMNS[3:], "n_products"]
-    return panel.select(*cols, "brand", "flavored", "premium", "value")
+    return pooled_panel(spark, data_dir, exclude_brands).select(*cols, "brand", "premium", "value", *POOLED_TRAITS)
+
+
+POOLED_FIT_SCHEMA = """model string, rival_instruments boolean, price_coef double, price_std_err double, nesting_coef double,
+    r2 double, wald double, n_instruments bigint, n_obs bigint, n_clusters bigint"""
+
+
+def pooled_demand_fit(
+    spark: SparkSession, data_dir: str, exclude_brands: Sequence[str] = (), measures: Sequence[str] = ()
+) -> DataFrame:
+    """Price coefficients of the simple and the nested logit on the pooled panel, with and without rival instruments.
+
+    All four fits use the same rows. ``measures`` adds lab means to the characteristics, which leaves
+    only products with lab values, and so no generics.
+    """
+    panel = logit_inversion(pooled_panel(spark, data_dir, exclude_brands))
+    brand = brand_nest_columns()
+    rows = panel.select(
+        *MARKET,
+        F.col("prod_key").alias("prod_id"),
+        F.col("avg_pack_price").alias("price"),
+        brand.alias("brand"),
+        F.when(brand == "generic", F.lit("generic")).otherwise(F.lit("branded")).alias("nest"),
+        *["s", "log_s"],
+        *[(flag0(c) if c in estimation.MODEL_FLAGS else F.col(c)).cast("double").alias(c) for c in (*estimation.MODEL_FLAGS, *measures)],
+    )
+    return fit_both_logits(rows, [*estimation.MODEL_FLAGS, *measures])
+
+
+def fit_both_logits(rows: DataFrame, chars: Sequence[str]) -> DataFrame:
+    """The four fits of ``pooled_demand_fit`` on rows with market, product, brand, nest, price, shares and characteristics.
+
+    One factor of all columns settles which instruments each fit can use, and one pass over their
+    products gives all coefficients. Coefficients are null where too few instruments are left.
+    """
+    spark = rows.sparkSession
+    rows = complete_rows(within_nest_share(rows), ["log_s", "price", "ln_s_within", *chars])
+    rows, exog, instruments = estimation.demeaned_design(cut_lineage(rows), chars, nested=True)
+    raw = {c: c.removesuffix("_dm") for c in [*exog, *instruments]}
+    constant = constant_columns(rows, [*exog, *instruments], [raw[c] for c in [*exog, *instruments]])
+    exog, instruments = ([c for c in cols if c not in constant] for cols in (exog, instruments))
+    rows = cut_lineage(scale_columns(rows, instruments))
+    columns = [*exog, *instruments]
+    factor = tsqr_r(rows, columns)
+    exog = raising_rank(factor[:, : len(exog)], [], exog)
+    every = ["log_s_dm", "price_dm", "ln_s_within_dm", *columns]
+    products = (every, *cross_products(rows, every, with_count=True))
+    out = []
+    for model, endog in (("simple", ["price_dm"]), ("nested", ["price_dm", "ln_s_within_dm"])):
+        for rivals in (False, True):
+            wanted = [c for c in instruments if usable(c, model == "nested", rivals)]
+            tried = [*exog, *wanted]
+            kept = raising_rank(factor[:, [columns.index(c) for c in tried]], exog, wanted)
+            rec = {"model": model, "rival_instruments": rivals, "n_instruments": len(kept), "n_obs": products[2]}
+            if len(kept) >= len(endog):
+                fit = fit_2sls(rows, "log_s_dm", exog, endog, kept, products=products)
+                coef = dict(zip(fit.variables, zip(fit.coef.tolist(), fit.std_err.tolist())))
+                rec["price_coef"], rec["price_std_err"] = coef["price_dm"]
+                rec["nesting_coef"] = coef.get("ln_s_within_dm", (None,))[0]
+                rec |= {"r2": fit.r2, "wald": fit.wald, "n_clusters": fit.n_clusters}
+            out.append(rec)
+    return spark.createDataFrame(out, POOLED_FIT_SCHEMA)
+
+
+def usable(instrument: str, nested: bool, rivals: bool) -> bool:
+    """Other stores' prices serve every fit, sums over nests the nested ones, and sums over brands those with rivals."""
+    if instrument == "z_haus_dm":
+        return True
+    return nested if "nest" in instrument else rivals
 
 
 # ---------------------------------------------------------------------------
