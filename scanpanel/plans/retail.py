@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanpanel.functions.calendar import retail_month_columns
 from scanpanel.functions.flags import flag0
 from scanpanel.functions.upc import manufacturer_prefix, pad_upc
-from scanpanel.operators.movement import PROMO_CODES, is_valid_sale, normalize_sale
+from scanpanel.operators.movement import PROMO_CODES, current_movement, is_valid_sale, normalize_sale
 from scanpanel.operators.merge import first_catalog_record
 from scanpanel.plans.common import pad_upc_sql
 from scanpanel.sources import tables as t
@@ -130,3 +130,46 @@ def sales_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("week", outcome.alias("outcome")).agg(
         F.count("*").alias("rows"), F.sum(F.coalesce(move, F.lit(0.0))).alias("units"), F.sum(revenue).alias("revenue")
     )
+
+
+CUT_DEPTH = 0.08  # how far below its usual price a product must be
+WEEKS_AROUND = 6  # weeks before and after that make the usual price
+
+
+def price_cut_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temporary price cuts, found from the prices: a row per run of cut weeks of a product in a store.
+
+    The usual price is the median over the weeks around. ``coded_weeks`` counts weeks with a
+    promotion code, so that missing codes show.
+    """
+    rows = current_movement(t.read_movement(spark, data_dir))
+    rows = rows.filter((F.col("ok") == 1) & (F.col("move") > 0) & (F.col("price") > 0) & (F.col("qty") > 0))
+    series = Window.partitionBy("upc", "store").orderBy("week")
+    around = F.sort_array(F.collect_list("unit_price").over(series.rangeBetween(-WEEKS_AROUND, WEEKS_AROUND)))
+    rows = rows.withColumn("unit_price", F.col("price") / F.col("qty")).withColumn("around", around)
+    last = F.size("around") - 1
+    usual = (F.get("around", F.floor(last / 2).cast("int")) + F.get("around", F.ceil(last / 2).cast("int"))) / 2
+    cut = rows.withColumn("depth", 1 - F.col("unit_price") / usual).filter(F.col("depth") > CUT_DEPTH + 1e-9)
+    spells = cut.withColumn("spell", F.col("week") - F.row_number().over(series)).groupBy("upc", "store", "spell")
+    return spells.agg(
+        F.min("week").alias("first_week"),
+        F.max("week").alias("last_week"),
+        F.sum("move").alias("units"),
+        F.avg("depth").alias("depth"),
+        F.count_if(normalize_sale("sale").isin(list(PROMO_CODES))).alias("coded_weeks"),
+    ).drop("spell")
+
+
+PRICE_CUT_SPELLS_SQL = f"""
+WITH d AS (
+  SELECT {_PAD} AS upc, store, week, move, price / qty AS u, sale, ok, price, qty,
+         row_number() OVER (PARTITION BY {_PAD}, store, week ORDER BY loaded_at DESC, row_no DESC) AS rn
+  FROM movement),
+m AS (
+  SELECT *, 1 - u / median(u) OVER (PARTITION BY upc, store ORDER BY week RANGE BETWEEN 6 PRECEDING AND 6 FOLLOWING) AS depth
+  FROM d WHERE rn = 1 AND ok = 1 AND move > 0 AND price > 0 AND qty > 0),
+c AS (SELECT *, week - row_number() OVER (PARTITION BY upc, store ORDER BY week) AS spell FROM m WHERE depth > 0.08 + 1e-9)
+SELECT upc, store, min(week) AS first_week, max(week) AS last_week, sum(move) AS units, avg(depth) AS depth,
+       count(*) FILTER (upper(trim(sale)) IN ('B', 'S', 'C')) AS coded_weeks
+FROM c GROUP BY upc, store, spell
+"""

@@ -15,6 +15,7 @@ CASES = [
     ("approx_distinct_upcs", retail.approx_distinct_upcs, retail.APPROX_DISTINCT_UPCS_SQL, ["store", "month_idx"]),
     ("top_upcs_by_store", retail.top_upcs_by_store, retail.TOP_UPCS_BY_STORE_SQL, ["store", "rank"]),
     ("promo_lift", retail.promo_lift, retail.PROMO_LIFT_SQL, ["upc"]),
+    ("price_cut_spells", retail.price_cut_spells, retail.PRICE_CUT_SPELLS_SQL, ["upc", "store", "first_week"]),
 ]
 
 
