@@ -288,3 +288,33 @@ def brand_nest_keys(spark: SparkSession, data_dir: str, brands: Sequence[str] |
     out = branded_catalog(spark, data_dir, brands).withColumn("brand_key", brand_nest_columns())
     nest = F.when(F.col("brand_key") == "generic", F.lit("generic")).otherwise(F.lit("branded"))
     return out.select("upc", "brand_key", nest.alias("nest"))
+
+
+def catalog_review_list(spark: SparkSession, data_dir: str, brands: Sequence[str] | None = None) -> DataFrame:
+    """Sold products whose catalogue record needs a look before a study, with the revenue that depends on each.
+
+    ``problems`` names what is wrong: no record at all, neither a brand nor a type that needs none,
+    a flavour that is unknown or contradicted by the description, or records that contradict each other.
+    """
+    sold = t.read_movement(spark, data_dir).filter(is_valid_sale())
+    per_item = F.when(F.col("qty") == 0, F.lit(1.0)).otherwise(F.coalesce("qty", F.lit(1.0)))
+    revenue = sold.groupBy(pad_upc("upc").alias("upc")).agg(F.sum(F.col("price") * F.col("move") / per_item).alias("revenue"))
+
+    stated = F.struct("descrip", *t.CATALOG_FLAGS)
+    every = t.read_catalog(spark, data_dir).groupBy(pad_upc("upc").alias("upc"))
+    clash = every.agg((F.min(stated) != F.max(stated)).alias("clash"))
+    records = cat.text_features(branded_catalog(spark, data_dir, brands)).join(clash, "upc")
+
+    needs_none = [flag0(c) == 1 for c in ("generic_hardcoded", "cigar", "snuff", "loose_tobacco")]
+    unlabelled = F.coalesce(trim_ws("brand"), F.lit("")) == ""
+    for exempt in needs_none:
+        unlabelled = unlabelled & ~exempt
+    tests = {
+        "no_label": unlabelled,
+        "flavor": F.col("flavored").isNull() | ((F.col("flavored") == 0) & (F.col("menthol") == 1)),
+        "conflict": F.col("clash"),
+    }
+    found = F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in tests.items()]))
+    problems = records.select("upc", "descrip", found.alias("problems"))
+    out = revenue.join(problems, "upc", "left").withColumn("problems", F.coalesce("problems", F.array(F.lit("no_record"))))
+    return out.filter(F.size("problems") > 0).select("upc", "descrip", "problems", "revenue")

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from scanpanel.plans import estimation, lab, panel, study
+from scanpanel.sources.tables import CATALOG_FLAGS
 from tests.conftest import data_root
 
 
@@ -60,6 +61,39 @@ def test_product_owner_and_nest_keys(spark, data_dir):
     assert ((got_nest["nest"] == "generic") == (got_nest["brand_key"] == "generic")).all()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catalog_review_list(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+
+    def padded(codes: pd.Series) -> pd.Series:
+        return codes.astype("string").str.extract(r"([0-9]+)", expand=False).fillna("").str.zfill(11)
+
+    sales = pd.read_parquet(os.path.join(data_dir, "movement.parquet"))
+    sales = sales[(sales["ok"] == 1) & (sales["move"] > 0) & (sales["price"] > 0)]
+    revenue = (sales["price"] * sales["move"] / sales["qty"].replace(0, 1).fillna(1)).groupby(padded(sales["upc"])).sum()
+    every = pd.read_parquet(os.path.join(data_dir, "upc_catalog.parquet"))
+    every["upc"] = padded(every["upc"])
+    kinds = every[["upc", "descrip", *CATALOG_FLAGS]].drop_duplicates().groupby("upc").size()
+    brand = lab.branded_catalog(spark, data_dir).select("upc", "brand").toPandas().set_index("upc")["brand"]
+    first = every.sort_values("row_no").drop_duplicates("upc").set_index("upc")
+    want = {}
+    for upc in revenue.index:
+        if upc not in first.index:
+            want[upc] = ["no_record"]
+            continue
+        r = first.loc[upc]
+        typed = any(r[c] > 0 for c in ("generic_hardcoded", "cigar", "snuff", "loose_tobacco") if pd.notna(r[c]))
+        menthol = "MENTHOL" in (r["descrip"] or "").upper()
+        found = ["no_label"] * (not brand[upc] and not typed)
+        found += ["flavor"] * bool(pd.isna(r["flavored"]) or (r["flavored"] == 0 and menthol))
+        found += ["conflict"] * bool(kinds[upc] > 1)
+        if found:
+            want[upc] = found
+    got = lab.catalog_review_list(spark, data_dir).toPandas().set_index("upc")
+    assert {u: list(p) for u, p in got["problems"].items()} == want
+    assert np.allclose(got["revenue"], revenue[got.index])
+
+
 def test_match_audit_from_enriched(spark, data_dir):
     enriched = lab.catalog_enrich(spark, data_dir).toPandas()
     audit = lab.catalog_match_audit(spark, data_dir).toPandas().iloc[0]
