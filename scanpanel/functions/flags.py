@@ -48,11 +48,6 @@ def flag0(c: Column | str) -> Column:
     return F.when(_col(c) > 0, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def numeric_or(c: Column | str, default: float = 0.0) -> Column:
-    """The value as a double, or ``default`` for null and junk."""
-    return F.coalesce(lenient_double(c), F.lit(float(default)))
-
-
 def finite(c: Column | str) -> Column:
     """True for a non-null, non-NaN, non-infinite double."""
     x = _col(c)

@@ -47,12 +47,6 @@ def _helper_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("_") and c.endswith(("_s", "_n", "_ss", "_sn"))]
 
 
-def leave_store_out_mean(df: DataFrame, group: Sequence[str], value: str = "price", name: str = "z") -> DataFrame:
-    """Mean of ``value`` over rows of the same ``group`` in other stores."""
-    out = with_group_stats_many(df, leave_store_out_specs(group, value, name))
-    return out.withColumn(name, leave_store_out_column(name)).drop(*_helper_columns(out))
-
-
 def leave_one_out_mean(df: DataFrame, group: Sequence[str], value: str = "price", name: str = "z") -> DataFrame:
     """``(sum - own) / (n - 1)`` over rows of the same ``group``; null when ``n = 1``."""
     out = with_group_stats_many(df, leave_one_out_specs(group, value, name))

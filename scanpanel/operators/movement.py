@@ -37,15 +37,6 @@ def normalize_sale(sale: Column | str) -> Column:
     return F.when(code == "", F.lit(None)).otherwise(code)
 
 
-def with_padded_upc(df: DataFrame, col: str = "upc") -> DataFrame:
-    return df.withColumn(col, pad_upc(col))
-
-
-def valid_movement(movement: DataFrame) -> DataFrame:
-    """Rows with ``ok = 1`` and positive, non-null units and price."""
-    return movement.filter(is_valid_sale())
-
-
 def failed_test(
     ok: str = "ok", move: str = "move", price: str = "price", qty: str = "qty"
 ) -> Column:

@@ -129,11 +129,6 @@ def build_upc_panel(sales: DataFrame, carry: Sequence[str] = CARRIED_FLAGS) -> D
     return panel.select(*PANEL_COLUMNS, *carry)
 
 
-def panel_flags(panel: DataFrame, names: Sequence[str] = ("premium", "value", "flavored")) -> DataFrame:
-    """Carried flags with null counted as 0."""
-    return panel.withColumns({n: flag0(n).cast("double") for n in names})
-
-
 def drop_thin_markets(panel: DataFrame, min_products: int = 3) -> DataFrame:
     """Keep rows of markets with at least ``min_products`` rows; adds ``n_products``.
 

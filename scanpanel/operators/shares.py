@@ -46,21 +46,6 @@ def clipped_delta(log_s: str = "log_s"):
     return F.least(F.greatest(F.col(log_s), F.lit(-DELTA_BOUND)), F.lit(DELTA_BOUND))
 
 
-def logit_shares(rows: DataFrame, delta: str = "delta", out: str = "share", include: str | None = None) -> DataFrame:
-    """``exp(delta) / (1 + sum exp(delta))`` over the market's rows.
-
-    With ``include`` (a boolean column name) excluded rows get share 0 and do
-    not enter the denominator, but stay as rows.
-    """
-    expd = F.exp(F.col(delta))
-    if include is not None:
-        expd = F.when(F.col(include), expd).otherwise(F.lit(0.0))
-    tmp = f"_exp_{out}"
-    rows = rows.withColumn(tmp, expd)
-    rows = with_group_stats(rows, MARKET, {f"{tmp}_sum": F.sum(tmp)})
-    return rows.withColumn(out, F.col(tmp) / (F.lit(1.0) + F.col(f"{tmp}_sum"))).drop(tmp, f"{tmp}_sum")
-
-
 def policy_shares(rows: DataFrame, beta_f: float, flag: str = "f") -> DataFrame:
     """Baseline, flavour-removal (A) and ban (B) logit shares of each kept row.
 

@@ -1,18 +1,13 @@
-"""Delimited-text and Stata ingest, and table writers.
+"""Delimited-text ingest and table writers.
 
-Raw deliveries arrive as headered CSV (sometimes Latin-1) or Stata ``.dta``
-files.  Text is read under a declared schema; sentinel strings such as ``NA``
+Raw deliveries arrive as headered CSV, sometimes Latin-1.  Text is read under a declared schema; sentinel strings such as ``NA``
 become SQL nulls at ingest so later steps see one kind of missing value.
-Stata files are decoded one file per task by pandas inside ``mapInPandas``, so
-a folder of thousands of files spreads over the cluster.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,25 +71,6 @@ def read_csv_table(
     return raw.select(*cols)
 
 
-def ingest_stata(spark: SparkSession, path_glob: str, schema: T.StructType) -> DataFrame:
-    """Decode ``.dta`` files into rows of ``schema``, one file per task."""
-    wanted = [f.name for f in schema.fields]
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                frame = pd.read_stata(io.BytesIO(content), convert_categoricals=False)
-                frame.columns = [str(c).strip().lower() for c in frame.columns]
-                for name in wanted:
-                    if name not in frame.columns:
-                        frame[name] = None
-                yield frame[wanted]
-
-    # Each scan partition holds whole files; pandas decodes them on executors.
-    files = spark.read.format("binaryFile").load(path_glob).select("content")
-    return files.mapInPandas(decode, schema=schema)
-
-
 def write_table(
     df: DataFrame,
     path: str,

@@ -17,7 +17,7 @@ from scanpanel.models.linear import (
     fit_ols,
     independent_instruments,
 )
-from scanpanel.models.mixed import MixedLogitProblem, invert_block, invert_shares, logit_delta, predicted_shares, product_rule
+from scanpanel.models.mixed import invert_block, product_rule
 from scanpanel.operators import layout
 from tests.conftest import data_root
 
