@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanpanel.functions.upc import pad_upc
+from scanpanel.functions.text import packs_per_item
+from scanpanel.functions.upc import pad_upc, strip_zeros
 from scanpanel.operators.dedupe import keep_first, repeated_keys
 from scanpanel.operators.movement import is_valid_sale
+from scanpanel.operators.panel import carton_word
 from scanpanel.sources.tables import CATALOG_FLAGS, DEMO_MEASURES
 
 CATALOG_COLUMNS = [
@@ -93,6 +95,8 @@ def merge_sales(
     One output row per surviving movement row; repeated valid rows all stay.
     ``traffic`` and ``demo`` are optional because left joins on unique keys
     never change the row set: jobs that do not read those columns skip them.
+    With ``keep_catalog_row_no`` the rows also carry what panels need of their
+    catalogue record, read from its texts once per record: ``prod_id`` and ``packs_per_item``.
     Right-hand tables are made unique by keeping their first record; with
     ``strict`` the merge instead refuses to run when any of them repeats a key.
     """
@@ -104,6 +108,9 @@ def merge_sales(
         pad_upc("upc").alias("upc"), "store", "week", "move", "price", "qty", "profit", "sale", "ok"
     )
     cat = first_catalog_record(catalog).withColumnRenamed("row_no", "catalog_row_no")
+    if keep_catalog_row_no:
+        packs = packs_per_item(carton_word(F.col("descrip")), F.col("size_carton_pack"))
+        cat = cat.withColumns({"prod_id": strip_zeros("upc"), "packs_per_item": packs})
     merged = bundle_columns(sales).join(cat, "upc", "inner")
     if traffic is not None:
         merged = merged.join(first_traffic_record(traffic), ["store", "week"], "left")
@@ -111,7 +118,7 @@ def merge_sales(
         merged = merged.join(first_demo_record(demo), "store", "left")
     cols = [c for c in SALES_COLUMNS if c in merged.columns]
     if keep_catalog_row_no:
-        cols.append("catalog_row_no")
+        cols += ["catalog_row_no", "prod_id", "packs_per_item"]
     return merged.select(*cols)
 
 

@@ -1,8 +1,8 @@
 """Aggregate merged weekly sales into a store x period x product panel with shares.
 
 Plan shape: one partial+final aggregation on (store, month, product) turns
-weekly rows into panel rows; market sizes come from two further aggregations
-of that result (store totals, then the largest store per period), which hold
+weekly rows into panel rows; market sizes come from two small aggregations of
+the weekly rows (store totals, then the largest store per period), which hold
 one row per period and are broadcast back.  No window spans a period, so
 parallelism is never capped by the number of periods.
 """
@@ -50,12 +50,13 @@ def keep_cigarette_rows(sales: DataFrame) -> DataFrame:
 
 
 def weekly_pack_sales(sales: DataFrame) -> DataFrame:
-    """Adds ``packs_per_item``, ``pack_sales = move * packs_per_item`` and ``row_revenue``."""
-    ppi = packs_per_item(carton_word(F.col("descrip")), F.col("size_carton_pack"))
+    """Adds ``packs_per_item`` if missing, ``pack_sales = move * packs_per_item`` and ``row_revenue``."""
+    if "packs_per_item" not in sales.columns:
+        ppi = packs_per_item(carton_word(F.col("descrip")), F.col("size_carton_pack"))
+        sales = sales.withColumn("packs_per_item", ppi)
     return sales.withColumns(
         {
-            "packs_per_item": ppi,
-            "pack_sales": F.col("move") * ppi,
+            "pack_sales": F.col("move") * F.col("packs_per_item"),
             "row_revenue": F.col("price") * F.col("move") / F.col("qty"),
         }
     )
@@ -81,10 +82,9 @@ def aggregate_panel(
         F.sum(F.col("packs_per_item") * F.col("pack_sales")).alias("_ppi_w"),
         *[value.alias(name) for name, value in (extra or {}).items()],
     ]
-    if carry_first:
-        aggs.append(F.min_by(F.struct(*carry_first), F.col(order_col)).alias("_carry"))
+    aggs += [F.min_by(c, order_col).alias(c) for c in carry_first]
     out = weekly.groupBy(*keys).agg(*aggs)
-    out = out.withColumns(
+    return out.withColumns(
         {
             "avg_pack_price": F.try_divide(F.col("total_rev"), F.col("total_packs")),
             "packs_per_item_wavg": F.when(
@@ -92,18 +92,17 @@ def aggregate_panel(
             ),
         }
     ).drop("_ppi_w")
-    if carry_first:
-        out = out.select("*", *[F.col(f"_carry.{c}").alias(c) for c in carry_first]).drop("_carry")
-    return out
 
 
-def with_market_shares(panel: DataFrame, multiplier: float = 1.5) -> DataFrame:
+def with_market_shares(panel: DataFrame, weekly: DataFrame | None = None, multiplier: float = 1.5) -> DataFrame:
     """Market size is ``multiplier`` x the largest store total in the period; share = packs / size.
 
+    Given the ``weekly`` rows behind the panel, store totals come from them, so that the panel is built once.
     The per-period table has one row per period (bounded by the calendar) and
     is broadcast.
     """
-    store_totals = panel.groupBy(*MARKET).agg(F.sum("total_packs").alias("_store_total"))
+    rows, packs = (panel, "total_packs") if weekly is None else (weekly, "pack_sales")
+    store_totals = rows.groupBy(*MARKET).agg(F.sum(packs).alias("_store_total"))
     period_size = store_totals.groupBy("month_idx").agg(
         (F.lit(multiplier) * F.max("_store_total")).alias("market_size_month")
     )
@@ -119,13 +118,15 @@ def build_upc_panel(sales: DataFrame, carry: Sequence[str] = CARRIED_FLAGS) -> D
     ``sales`` is the merged table with ``catalog_row_no``.  Carried catalogue
     flags keep their nulls; callers apply ``flag0`` where null means 0.
     """
-    rows = keep_cigarette_rows(sales).withColumn("prod_id", strip_zeros(F.col("upc")))
+    rows = keep_cigarette_rows(sales)
+    if "prod_id" not in rows.columns:
+        rows = rows.withColumn("prod_id", strip_zeros(F.col("upc")))
     first_week = rows.select(F.min("week")).scalar()
     rows = rows.withColumns(
         {k: v for k, v in retail_month_columns(F.col("week"), first_week).items() if k != "month_label"}
     )
-    panel = aggregate_panel(weekly_pack_sales(rows), ["prod_id"], carry)
-    panel = with_market_shares(panel)
+    weekly = weekly_pack_sales(rows)
+    panel = with_market_shares(aggregate_panel(weekly, ["prod_id"], carry), weekly)
     return panel.select(*PANEL_COLUMNS, *carry)
 
 

@@ -220,7 +220,7 @@ def model_rows(
         {c: F.col(c).cast("double") for c in ["dlx", "supslim", "slim", "carton"]}
     )
     need = ["log_s", "price", *MODEL_FLAGS, *MODEL_MEASURES] + (["ln_s_within"] if nested else [])
-    return complete_rows(rows, need)
+    return complete_rows(rows, need).select(*KEYS, "brand", "nest", *need)
 
 
 def demeaned_design(rows: DataFrame, chars: Sequence[str], nested: bool) -> tuple[DataFrame, list[str], list[str]]:
@@ -245,12 +245,15 @@ def demeaned_design(rows: DataFrame, chars: Sequence[str], nested: bool) -> tupl
 def condition_design(
     dm: DataFrame, exog: list[str], instruments: list[str], raw: dict[str, str]
 ) -> tuple[DataFrame, list[str], list[str], dict]:
-    """Drop constant columns, scale instruments, prune dependent instruments."""
+    """Drop constant columns, scale instruments, prune dependent instruments.
+
+    The design is stored first, as each of these steps reads all of it.
+    """
+    dm = cut_lineage(dm)
     dropped = constant_columns(dm, [*exog, *instruments], [raw[c] for c in [*exog, *instruments]])
     exog = [c for c in exog if c not in dropped]
     instruments = [c for c in instruments if c not in dropped]
     dm = scale_columns(dm, instruments)
-    dm = cut_lineage(dm)
     kept = independent_instruments(dm, exog, instruments)
     return dm, exog, kept, {"dropped": dropped, "pruned": [z for z in instruments if z not in kept]}
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from scanpanel.operators.panel import CARRIED_FLAGS, build_upc_panel
 from scanpanel.plans import panel as p
 from tests.compare import assert_same_rows, duck_frame, spark_frame
 from tests.conftest import data_root
@@ -51,3 +52,18 @@ def test_matches_sql_statement(spark, folder, name, job, sql, keys):
     got = spark_frame(job(spark, data_dir))
     want = duck_frame(data_dir, sql)
     assert_same_rows(got, want, keys=keys, rel=1e-7, abs_=1e-9)
+
+
+def test_panel_is_built_in_one_hash_aggregation(spark, capsys):
+    columns = "upc string, store int, week int, move double, price double, qty double, descrip string, size_carton_pack string"
+    flags = ", ".join(f"{c} int" for c in CARRIED_FLAGS)
+    rows = [
+        ("00000000012", 1, 1, 3.0, 2.0, 1.0, "A", "PACK", None, 1, 0, 0, 0, 1, 7),
+        ("000000000012", 1, 2, 1.0, 20.0, 1.0, "A CARTON", "PACK", 1, 0, 0, 0, 0, 1, 9),
+        ("00000000034", 2, 2, 4.0, 2.0, 1.0, "B", None, 0, 0, 1, 0, 0, 1, 8),
+    ]
+    built = build_upc_panel(spark.createDataFrame(rows, f"{columns}, {flags}, catalog_row_no long"))
+    built.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    found = built.select("prod_id", "total_packs", "market_size_month", "premium", "value").collect()
+    assert sorted(map(tuple, found)) == [("12", 13.0, 19.5, None, 1), ("34", 4.0, 19.5, 0, 0)]
