@@ -140,7 +140,8 @@ def first_stage_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _instrument_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample with Hausman and brand-rival instruments, all demeaned by market, finite rows only."""
-    with_z = cut_lineage(hausman_by_brand(estimation_rows(spark, data_dir)))
+    rows = estimation_rows(spark, data_dir).select(*KEYS, "brand", "log_s", "price", *INSTRUMENT_CHARS)
+    with_z = cut_lineage(hausman_by_brand(rows))
     riv = rival_sums(with_z, INSTRUMENT_CHARS, "brand")
     inst = [f"{p}_sum_{c}" for c in INSTRUMENT_CHARS for p in ("riv", "own")]
     dm = demean(riv, ["log_s", "price", "z_haus", *inst])
@@ -149,7 +150,7 @@ def _instrument_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instrument_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruments divided by their sample standard deviation over the estimation rows."""
-    rows = cut_lineage(_instrument_rows(spark, data_dir))
+    rows = cut_lineage(_instrument_rows(spark, data_dir).select(*KEYS, *SCALED))
     scaled = scale_columns(rows, SCALED, suffix="_sc_tmp")
     names = {f"{c}_sc_tmp": c.replace("_dm", "") + "_sc" if c != "z_haus_dm" else "z_haus_dm_sc" for c in SCALED}
     return scaled.select(*KEYS, *[F.col(k).alias(v) for k, v in names.items()])
