@@ -88,7 +88,7 @@ def build_pooled_panel(
     traits = {c: F.max(flag0(c)) for c in ("flavored", *KEYWORD_FLAGS)}
     traits |= {c: first_non_null(c, "catalog_row_no") for c in estimation.MODEL_MEASURES}
     panel = aggregate_panel(weekly, ["prod_type", "prod_id", "prod_key"], POOLED_CARRY, extra=traits)
-    panel = with_market_shares(panel)
+    panel = with_market_shares(panel, weekly)
     return drop_thin_markets(panel, min_products)
 
 
@@ -142,11 +142,13 @@ def fit_both_logits(rows: DataFrame, chars: Sequence[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     rows = complete_rows(within_nest_share(rows), ["log_s", "price", "ln_s_within", *chars])
-    rows, exog, instruments = estimation.demeaned_design(cut_lineage(rows), chars, nested=True)
+    used = [*MARKET, "prod_id", "brand", "nest", "log_s", "price", "ln_s_within", *chars]
+    rows, exog, instruments = estimation.demeaned_design(cut_lineage(rows.select(*used)), chars, nested=True)
     raw = {c: c.removesuffix("_dm") for c in [*exog, *instruments]}
+    rows = cut_lineage(rows)
     constant = constant_columns(rows, [*exog, *instruments], [raw[c] for c in [*exog, *instruments]])
     exog, instruments = ([c for c in cols if c not in constant] for cols in (exog, instruments))
-    rows = cut_lineage(scale_columns(rows, instruments))
+    rows = scale_columns(rows, instruments)
     columns = [*exog, *instruments]
     factor = tsqr_r(rows, columns)
     exog = raising_rank(factor[:, : len(exog)], [], exog)
