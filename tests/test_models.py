@@ -17,7 +17,7 @@ from scanpanel.models.linear import (
     fit_ols,
     independent_instruments,
 )
-from scanpanel.models.mixed import invert_block, product_rule
+from scanpanel.models.mixed import delta_slopes, invert_block, product_rule
 from scanpanel.operators import layout
 from tests.conftest import data_root
 
@@ -149,3 +149,20 @@ def test_share_inversion_with_little_left_outside(dims):
     delta, converged = invert_block(shares, x, codes, sigma, nodes, weights, tol=1e-11, max_iter=20)
     assert converged.all()
     np.testing.assert_allclose(delta, truth, atol=1e-5)
+
+
+@pytest.mark.parametrize("dims", [1, 2])
+def test_delta_slopes_follow_the_inversion(dims):
+    """Slopes of many markets at once are those by which the inverted utilities really move."""
+    rng = np.random.default_rng(3)
+    codes = rng.integers(0, 50, 600)
+    x = rng.uniform(0, 3, (600, dims))
+    nodes, weights = product_rule(dims)
+    sigma = np.full(dims, 0.6)
+    shares = rng.uniform(0.1, 1, 600)
+    shares /= 1.3 * np.bincount(codes, shares)[codes]
+    delta, _ = invert_block(shares, x, codes, sigma, nodes, weights)
+    slopes = delta_slopes(delta, x, codes, sigma, nodes, weights)
+    for k, move in enumerate(np.eye(dims) * 1e-4):
+        up, down = (invert_block(shares, x, codes, s, nodes, weights)[0] for s in (sigma + move, sigma - move))
+        assert np.allclose(slopes[:, k], (up - down) / 2e-4, atol=1e-6)
