@@ -283,35 +283,64 @@ def first_stage(
 # ---------------------------------------------------------------------------
 
 
+def _merged_moments(parts: np.ndarray) -> np.ndarray:
+    """Count, mean and squares about the mean of rows that come in parts (parts x 3 x ...)."""
+    n, mean, squares = parts[:, 0], parts[:, 1], parts[:, 2]
+    total = n.sum(axis=0)
+    centre = (n * mean).sum(axis=0) / np.maximum(total, 1)
+    return np.stack([total, centre, (squares + n * (mean - centre) ** 2).sum(axis=0)])
+
+
+def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_merged_moments`` of each column of one partition, one output row per column."""
+    total = None
+    for batch in batches:
+        found = []
+        for column in batch.columns:
+            values = column.drop_null().to_numpy(zero_copy_only=False)
+            mean = values.mean() if len(values) else 0.0
+            found.append((len(values), mean, ((values - mean) ** 2).sum()))
+        block = np.array(found, dtype=float).T
+        total = block if total is None else _merged_moments(np.stack([total, block]))
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.shape[1])), *map(pa.array, total)], ["cell", "n", "mean", "squares"])
+
+
+def column_moments(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """Count, mean and sum of squares about the mean of each column's non-null values (3 x columns), in one pass."""
+    schema = "cell long, n double, mean double, squares double"
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        merged = _merged_moments(parts[["n", "mean", "squares"]].to_numpy())
+        return pd.DataFrame([[parts["cell"].iloc[0], *merged]], columns=["cell", "n", "mean", "squares"])
+
+    rows = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    out = np.zeros((3, len(cols)))
+    if cols:
+        for row in rows.mapInArrow(_partition_moments, schema).groupBy("cell").applyInPandas(merge, schema).collect():
+            out[:, row["cell"]] = row["n"], row["mean"], row["squares"]
+    return out
+
+
 def constant_columns(df: DataFrame, demeaned: Sequence[str], raw: Sequence[str], rel_tol: float = 1e-9) -> list[str]:
     """Demeaned columns whose spread is negligible against the raw column's scale.
 
     A column is constant when ``stddev_pop(demeaned) <= rel_tol * rms(raw)``
     (or the raw column is all zero).
     """
-    exprs = []
-    for i, (d, r) in enumerate(zip(demeaned, raw)):
-        exprs.append(F.stddev_pop(d).alias(f"sd{i}"))
-        exprs.append(F.sqrt(F.avg(F.col(r) * F.col(r))).alias(f"rms{i}"))
-    row = df.agg(*exprs).first()
-    out = []
-    for i, d in enumerate(demeaned):
-        sd = row[f"sd{i}"]
-        rms = row[f"rms{i}"]
-        if sd is None or rms is None or rms == 0 or sd <= rel_tol * rms:
-            out.append(d)
-    return out
+    n, mean, squares = column_moments(df, [*demeaned, *raw])
+    variance = squares / np.maximum(n, 1)
+    k = len(demeaned)
+    sd, rms = np.sqrt(variance[:k]), np.sqrt(mean[k:] ** 2 + variance[k:])
+    constant = (n[:k] == 0) | (n[k:] == 0) | (rms == 0) | (sd <= rel_tol * rms)
+    return [c for c, is_constant in zip(demeaned, constant) if is_constant]
 
 
 def scale_factors(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     """Sample standard deviation of each column (only finite, positive ones)."""
-    row = df.agg(*[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
-    out = {}
-    for i, c in enumerate(cols):
-        sd = row[f"s{i}"]
-        if sd is not None and np.isfinite(sd) and sd > 0:
-            out[c] = float(sd)
-    return out
+    n, _, squares = column_moments(df, cols)
+    sds = np.sqrt(squares / np.maximum(n - 1, 1))
+    return {c: float(sd) for c, sd, rows in zip(cols, sds, n) if rows > 1 and np.isfinite(sd) and sd > 0}
 
 
 def scale_columns(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanpanel.operators.grouped import GroupSpec, with_group_stats, with_group_stats_many
+from scanpanel.operators.grouped import GroupSpec, with_group_stats_many, with_small_group_stats
 from scanpanel.operators.panel import MARKET
 
 
@@ -104,7 +104,7 @@ def rival_sums(
     market_aggs["_m_n"] = F.count(F.lit(1))
     owner_aggs = {f"_o_{c}": F.sum(c) for c in chars}
     owner_aggs["_o_n"] = F.count(F.lit(1))
-    out = with_group_stats_many(sample, [(MARKET, market_aggs), ([*MARKET, owner], owner_aggs)])
+    out = with_small_group_stats(sample, [(MARKET, market_aggs), ([*MARKET, owner], owner_aggs)])
     cols = {}
     for c in chars:
         cols[f"{rival_prefix}{c}"] = F.col(f"_m_{c}") - F.col(f"_o_{c}")
@@ -119,7 +119,7 @@ def nest_sums(sample: DataFrame, chars: Sequence[str], nest: str = "nest") -> Da
     market_aggs["_m_n"] = F.count(F.lit(1))
     nest_aggs = {f"_g_{c}": F.sum(c) for c in chars}
     nest_aggs["_g_n"] = F.count(F.lit(1))
-    out = with_group_stats_many(sample, [(MARKET, market_aggs), ([*MARKET, nest], nest_aggs)])
+    out = with_small_group_stats(sample, [(MARKET, market_aggs), ([*MARKET, nest], nest_aggs)])
     cols = {}
     for c in chars:
         cols[f"nest_sum_{c}"] = F.col(f"_g_{c}") - F.col(c)
@@ -132,9 +132,9 @@ def nest_sums(sample: DataFrame, chars: Sequence[str], nest: str = "nest") -> Da
 def demean(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = MARKET, suffix: str = "_dm") -> DataFrame:
     """Subtract each column's null-skipping group mean (absorbs group fixed effects).
 
-    All means come from one aggregation joined back; null values stay null.
+    Null values stay null. Groups must be small, as the rows of one store and period are.
     """
-    out = with_group_stats(df, keys, {f"_mean_{c}": F.avg(c) for c in cols})
+    out = with_small_group_stats(df, [(keys, {f"_mean_{c}": F.avg(c) for c in cols})])
     return out.withColumns({f"{c}{suffix}": F.col(c) - F.col(f"_mean_{c}") for c in cols}).drop(
         *[f"_mean_{c}" for c in cols]
     )

@@ -11,6 +11,7 @@ import pytest
 
 from scanpanel.models.linear import (
     chi2_sf,
+    column_moments,
     constant_columns,
     first_stage,
     fit_2sls,
@@ -166,3 +167,14 @@ def test_delta_slopes_follow_the_inversion(dims):
     for k, move in enumerate(np.eye(dims) * 1e-4):
         up, down = (invert_block(shares, x, codes, s, nodes, weights)[0] for s in (sigma + move, sigma - move))
         assert np.allclose(slopes[:, k], (up - down) / 2e-4, atol=1e-6)
+
+
+def test_column_moments_of_uneven_parts(spark):
+    """A large mean hides no small spread, and nulls count in no column."""
+    values = np.r_[np.full(50, 1e6), np.full(7, 1e6 + 1e-3)]
+    rows = [(float(v), None if i % 2 else float(i), None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(5)
+    n, mean, squares = column_moments(df, ["a", "b", "c"])
+    assert n.tolist() == [57, 29, 0]
+    assert np.allclose(mean, [values.mean(), 28, 0])
+    assert np.allclose(squares, [((values - values.mean()) ** 2).sum(), 4 * sum((i - 14) ** 2 for i in range(29)), 0], rtol=1e-3)
