@@ -18,7 +18,7 @@ from scanpanel.models.linear import (
     fit_ols,
     independent_instruments,
 )
-from scanpanel.models.mixed import delta_slopes, invert_block, product_rule
+from scanpanel.models.mixed import delta_slopes, invert_block, product_rule, z_delta_grid
 from scanpanel.operators import layout
 from tests.conftest import data_root
 
@@ -169,6 +169,25 @@ def test_delta_slopes_follow_the_inversion(dims):
         assert np.allclose(slopes[:, k], (up - down) / 2e-4, atol=1e-6)
 
 
+def test_moments_come_with_their_slopes(spark):
+    """One inversion per trial point gives the moments and how they move with each variance, also from a spread of 0."""
+    rng = np.random.default_rng(5)
+    sizes = rng.integers(1, 9, 60)
+    market = np.repeat(np.arange(60), sizes)
+    shares = rng.uniform(0.1, 1, len(market))
+    shares /= 1.4 * np.bincount(market, shares)[market]
+    columns = str, float, float, float, float
+    values = market, shares, rng.uniform(0, 2, len(market)), rng.integers(0, 2, len(market)), rng.normal(size=len(market))
+    rows = [tuple(kind(v) for kind, v in zip(columns, row)) for row in zip(*values)]
+    df = spark.createDataFrame(rows, "market_ids string, shares double, prices double, flavored double, z double")
+    variances = np.array([[0.0, 0.0], [0.5, 0.3]])
+    moved = np.concatenate([variances + [1e-4, 0], variances + [0, 1e-4]])
+    moments, slopes, unfinished = z_delta_grid(df, np.sqrt(np.vstack([variances, moved])), ["prices", "flavored"], ["z"])
+    assert not unfinished.any()
+    by_steps = (moments[2:, 0].reshape(2, 2) - moments[:2, 0]) / 1e-4
+    assert np.allclose(slopes[:2, :, 0].T, by_steps, atol=1e-2, rtol=1e-3)
+
+
 def test_column_moments_of_uneven_parts(spark):
     """A large mean hides no small spread, and nulls count in no column."""
     values = np.r_[np.full(50, 1e6), np.full(7, 1e6 + 1e-3)]
